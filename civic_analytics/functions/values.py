@@ -24,7 +24,7 @@ US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 # Largest epoch millisecond that is still in year 9999.
 MAX_EPOCH_MILLIS = 253402300799999
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -70,7 +70,7 @@ def epoch_millis_to_timestamp(digits: Column | str) -> Column:
     n = _col(digits).try_cast("decimal(38,0)")
     return F.when(
         n <= F.lit(MAX_EPOCH_MILLIS),
-        F.timestamp_add("MILLISECOND", n.cast("long"), _EPOCH_NTZ),
+        F.timestamp_add("MILLISECOND", n.cast("long"), F.lit(EPOCH).cast("timestamp_ntz")),
     )
 
 

@@ -1,0 +1,8 @@
+"""Independent SQL statements of what some queries return, for testing.
+
+Each statement runs in DuckDB over the page tables registered as views
+under their names. It parses the JSON bodies with DuckDB's own functions,
+so it shares no parsing logic with the Spark jobs.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

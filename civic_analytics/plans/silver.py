@@ -122,7 +122,8 @@ def silver_from_documents(docs: DataFrame, model, loaded_at: Column | None = Non
         )
     if loaded_at is None:
         loaded_at = F.localtimestamp()
-    base = docs.select("page_id", "fetched_at", "source_file_name", "document")
+    carried = [c for c in ("page_id", "fetched_at") if c in docs.columns]
+    base = docs.select(*carried, "source_file_name", "document")
     flat = flatten_features(base)
     typed = project_model(flat, model)
     cols = [F.col(c) for c in model_columns(model)] + [

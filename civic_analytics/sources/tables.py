@@ -2,9 +2,9 @@
 
 Parquet folders on any Hadoop-compatible path. ``replace_table`` is the
 full refresh used by every layer. ``VersionedTable`` keeps numbered
-versions and trusts only those whose write committed (Spark's ``_SUCCESS``
-marker), so a job stopped mid-write leaves the previous version in force;
-it backs the merged current-state tables and restartable loads.
+versions and trusts only those carrying a commit marker, written after all
+their parts, so a job stopped mid-write leaves the previous version in
+force; it backs the merged current-state tables and restartable loads.
 """
 
 from __future__ import annotations
@@ -44,73 +44,87 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Create the empty marker file that makes a written folder count."""
+    fs, p, jvm = _hadoop_fs(spark, f"{folder}/{COMMIT_MARKER}")
+    fs.create(p, True).close()
+
+
 def committed_parts(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of sub-folders ``<prefix>=<n>`` whose write committed."""
+    """Numbers ``n`` of sub-folders ``<prefix>=<n>`` that carry a commit marker."""
     out = []
     for name in list_children(spark, path):
         m = re.fullmatch(re.escape(prefix) + r"=(\d+)", name)
-        if m and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+        if m and path_exists(spark, f"{path}/{name}/{COMMIT_MARKER}"):
             out.append(int(m.group(1)))
     return sorted(out)
 
 
-class VersionedTable:
-    """A table kept as committed versions ``<path>/version=<n>``.
+class _Parts:
+    """Folders ``<path>/<prefix>=<n>/<part>``; a folder counts once its marker exists.
 
-    Writers build the next version from the current one and a batch, then
-    write it to a new folder; readers take the highest committed version.
-    A stop before the commit leaves the previous version in force, and the
-    next run writes the same version number again from the same inputs.
+    All parts of one number are written first and the marker last, so
+    several tables (rows and the ledger of processed pages) change together
+    or not at all. A stop before the marker leaves the folder ignored, and
+    the next run writes the same number again.
     """
 
+    prefix = "part"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> list[int]:
-        return committed_parts(self.spark, self.path, "version")
+    def numbers(self) -> list[int]:
+        return committed_parts(self.spark, self.path, self.prefix)
+
+    def _next(self) -> int:
+        n = self.numbers()
+        return (n[-1] if n else 0) + 1
+
+    def _write(self, n: int, parts: dict[str, DataFrame]) -> int:
+        folder = f"{self.path}/{self.prefix}={n}"
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        mark_committed(self.spark, folder)
+        return n
+
+
+class VersionedTable(_Parts):
+    """Whole versions: each commit replaces the table by a new version.
+
+    Readers take the highest committed version.
+    """
+
+    prefix = "version"
 
     def current_version(self) -> int | None:
-        v = self.versions()
+        v = self.numbers()
         return v[-1] if v else None
 
-    def read(self, schema=None) -> DataFrame | None:
+    def read(self, part: str, schema=None) -> DataFrame | None:
         v = self.current_version()
         if v is None:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path}/version={v}")
-
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        v = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/version={v}")
-        return v
-
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.path}/version={v}/{part}")
 
-class AppendOnlyTable:
-    """A table grown by committed batches ``<path>/batch=<n>``.
+    def commit(self, parts: dict[str, DataFrame]) -> int:
+        return self._write(self._next(), parts)
 
-    Each batch is written in full before it counts; readers union the
-    committed batches only. Used where a load must append instead of rewrite.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+class AppendOnlyTable(_Parts):
+    """Committed batches that together make the table; a load appends a batch."""
 
-    def batches(self) -> list[int]:
-        return committed_parts(self.spark, self.path, "batch")
+    prefix = "batch"
 
-    def read(self, schema=None) -> DataFrame | None:
-        b = self.batches()
+    def read(self, part: str, schema=None) -> DataFrame | None:
+        b = self.numbers()
         if not b:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*[f"{self.path}/batch={n}" for n in b])
+        return self.spark.read.parquet(*[f"{self.path}/batch={n}/{part}" for n in b])
 
-    def append(self, df: DataFrame) -> int:
-        b = self.batches()
-        n = (b[-1] if b else 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={n}")
-        return n
+    def append(self, parts: dict[str, DataFrame]) -> int:
+        return self._write(self._next(), parts)
