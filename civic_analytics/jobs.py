@@ -406,3 +406,45 @@ def incremental_refresh(spark, data_dir):
     pages = all_feeds(spark, data_dir, ["service_requests", "property_parcels"])
     store = incremental_load(spark, pages, fresh_dir(spark, "incremental"))
     return incremental_counts(store)
+
+
+# ---- streams -------------------------------------------------------------------
+
+
+def _stream_dirs(spark, name):
+    return fresh_dir(spark, f"{name}-store"), fresh_dir(spark, f"{name}-checkpoint")
+
+
+def stream_silver_requests(spark, data_dir):
+    """Silver requests built by a restartable stream over the request pages."""
+    from civic_analytics.streaming.pages import stream_silver_requests as run
+
+    store, checkpoint = _stream_dirs(spark, "stream_silver_requests")
+    return run(spark, f"{data_dir.rstrip('/')}/request_pages.parquet", store, checkpoint)
+
+
+def stream_city_request_counts(spark, data_dir):
+    """Running per-city request and violation counts from the request page stream."""
+    from civic_analytics.streaming.pages import stream_city_request_counts as run
+
+    store, checkpoint = _stream_dirs(spark, "stream_city_request_counts")
+    return run(spark, f"{data_dir.rstrip('/')}/request_pages.parquet", store, checkpoint)
+
+
+def stream_current_requests(spark, data_dir):
+    """The current-requests table maintained from the request page stream."""
+    from civic_analytics.streaming.pages import stream_current_requests as run
+
+    store, checkpoint = _stream_dirs(spark, "stream_current_requests")
+    return run(spark, f"{data_dir.rstrip('/')}/request_pages.parquet", store, checkpoint)
+
+
+def stream_hourly_fetch_window(spark, data_dir):
+    """Hourly fetched pages and records per feed, with a lateness watermark."""
+    from civic_analytics.streaming.pages import stream_hourly_fetch_window as run
+
+    store, checkpoint = _stream_dirs(spark, "stream_hourly_fetch_window")
+    base = data_dir.rstrip("/")
+    sources = {"service_requests": f"{base}/request_pages.parquet",
+               "property_parcels": f"{base}/parcel_pages.parquet"}
+    return run(spark, sources, store, checkpoint)
