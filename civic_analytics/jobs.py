@@ -448,3 +448,60 @@ def stream_hourly_fetch_window(spark, data_dir):
     sources = {"service_requests": f"{base}/request_pages.parquet",
                "property_parcels": f"{base}/parcel_pages.parquet"}
     return run(spark, sources, store, checkpoint)
+
+
+# ---- approximate summaries -------------------------------------------------------
+
+
+def approx_distinct_requests_by_city(spark, data_dir):
+    """Distinct request ids per city, estimated with HyperLogLog++."""
+    from civic_analytics.functions.text import non_blank
+    from civic_analytics.operators.sketches import approx_distinct_by
+
+    r = requests_silver(spark, data_dir).where(non_blank("city"))
+    return approx_distinct_by(r, ["city"], "request_id", "distinct_requests")
+
+
+def approx_appraisal_quantiles_by_city(spark, data_dir):
+    """Median and 90th-percentile total appraisal per city over current parcels."""
+    from civic_analytics.functions.text import non_blank
+    from civic_analytics.operators.sketches import approx_quantiles_by
+
+    p = _parcels_now(spark, data_dir).where(
+        non_blank("property_city") & F.col("total_appraised_value").isNotNull())
+    return approx_quantiles_by(p, ["property_city"], "total_appraised_value",
+                               {"median_value": 0.5, "p90_value": 0.9}, "parcels").select(
+        "property_city", F.col("parcels").cast("long"), "median_value", "p90_value")
+
+
+def approx_top_request_types(spark, data_dir):
+    """The ten most frequent request types with their counts."""
+    from civic_analytics.functions.text import non_blank
+    from civic_analytics.operators.sketches import frequent_items
+
+    r = requests_silver(spark, data_dir).where(non_blank("request_type"))
+    return frequent_items(r, "request_type", 10, "estimated_requests")
+
+
+# ---- learned models --------------------------------------------------------------
+
+
+def appraisal_value_model(spark, data_dir):
+    """Held-out quality of a parcel value model trained on current parcels."""
+    from civic_analytics.plans.models import appraisal_value_model as fit
+
+    return fit(_parcels_now(spark, data_dir))
+
+
+def request_closure_model(spark, data_dir):
+    """Held-out quality of a seven-day closure model trained on current requests."""
+    from civic_analytics.plans.models import request_closure_model as fit
+
+    return fit(_requests_now(spark, data_dir))
+
+
+def request_hotspots(spark, data_dir):
+    """k-means hotspots of current request coordinates with counts per cluster."""
+    from civic_analytics.plans.models import request_hotspots as fit
+
+    return fit(_requests_now(spark, data_dir))
