@@ -8,6 +8,8 @@ order with pandas (previous-row values and running counts within the key),
 and the few rows at the head of each partition are then corrected from a
 summary of the partitions before it. That summary has one row per
 partition, so its size is bounded by the partition count, not the data.
+The scanned partitions are checkpointed once so that the summary and the
+correction read identical partitions.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civic_analytics.sources.workspace import work_root
+
 _PART = "_seq_part"
 
 
@@ -96,7 +100,12 @@ def sequence_scan(df: DataFrame, keys: list[str], order: list[str], lag: list[st
         extra.append(T.StructField("_seq_run", T.LongType()))
     extra += [T.StructField("_seq_first", T.BooleanType()), T.StructField("_seq_head", T.BooleanType())]
     schema = T.StructType(fields + extra)
-    local = sorted_rows.mapInPandas(_local_scan(keys, lag, running), schema)
+    # Both the partition summary and the row fix-up must see the very same
+    # partitions. Range bounds are sampled per execution, so the scanned rows
+    # are written once with a reliable checkpoint (the shared checkpoint
+    # folder) and both branches read that.
+    work_root(spark)
+    local = sorted_rows.mapInPandas(_local_scan(keys, lag, running), schema).checkpoint(eager=True)
 
     # One row per non-empty partition: its last row (key, lag values, running count).
     last_cols = [*keys, *lag] + (["_seq_run"] if running else [])
