@@ -112,8 +112,16 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     complete JSON value), ``api_error`` (object with a top-level 'error' key,
     any value), else ``ok``. Rejects keep the first 300 characters of body.
     """
-    doc = parse_document("body")
-    with_doc = pages.withColumn("document", doc)
+    # Parse each body once. The parse sits behind a one-row generator so the
+    # optimizer cannot copy it into every filter and projection that reads
+    # the document (which would parse a 100 KB body several times per row).
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parsed = pages.select("*", F.inline(F.array(F.struct(wrapped.alias("_wrapped")))))
+    doc = F.when(
+        F.try_variant_get("_wrapped", "$[1]", "variant").isNull(),
+        F.try_variant_get("_wrapped", "$[0]", "variant"),
+    )
+    with_doc = parsed.withColumn("document", doc).drop("_wrapped")
     outcome = (
         F.when(F.col("url").isNull() | (F.col("url") == ""), "missing_url")
         .when(F.col("status_code").isNull() | (F.col("status_code") != 200), "http_error")
