@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.sources.pages import classify_responses, distinct_pages, payload_record_count
+from civic_analytics.sources.pages import (
+    classify_responses,
+    distinct_pages,
+    payload_record_count,
+    spread_for_parsing,
+)
 
 # Endpoints are a configuration table; a prefix match against each page URL
 # is broadcast only while the table stays this small.
@@ -14,7 +19,7 @@ ENDPOINT_BROADCAST_LIMIT = 10_000
 
 def fetch_health_daily(pages: DataFrame) -> DataFrame:
     """Per feed, fetch date and outcome: attempts and body bytes (NULL bodies count 0)."""
-    checked = classify_responses(distinct_pages(pages))
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages)))
     return checked.groupBy(
         "dataset", F.to_date("fetched_at").alias("fetch_date"), "outcome"
     ).agg(
@@ -35,7 +40,7 @@ def endpoint_status(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
     URL. Pages are first reduced to one row per URL, then matched to the
     small endpoint table by prefix.
     """
-    checked = classify_responses(distinct_pages(pages)).where(
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages))).where(
         F.col("url").isNotNull() & (F.col("url") != "")
     )
     per_url = checked.groupBy("url").agg(

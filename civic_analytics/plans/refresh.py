@@ -19,7 +19,13 @@ from civic_analytics.plans import current as cur
 from civic_analytics.plans import marts
 from civic_analytics.plans import quality as qa
 from civic_analytics.plans.silver import silver_housing, silver_requests
-from civic_analytics.sources.pages import FEED_TABLES, accepted_documents, classify_responses, distinct_pages
+from civic_analytics.sources.pages import (
+    FEED_TABLES,
+    accepted_documents,
+    classify_responses,
+    distinct_pages,
+    spread_for_parsing,
+)
 from civic_analytics.sources.snapshots import land_snapshots, load_raw_snapshots
 from civic_analytics.sources.tables import AppendOnlyTable, VersionedTable, read_table, replace_table
 
@@ -135,7 +141,7 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, warehouse: str, landing
     wh = warehouse.rstrip("/")
     loaded_at = loaded_at if loaded_at is not None else run_timestamp()
 
-    checked = classify_responses(distinct_pages(pages))
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages)))
     replace_table(checked.select("dataset", "page_id", "fetched_at", "outcome", "excerpt"), f"{wh}/validated")
     validated = read_table(spark, f"{wh}/validated")
     replace_table(validated.where(F.col("outcome") != "ok"), f"{wh}/quarantine")

@@ -139,7 +139,7 @@ def validate_responses(pages: DataFrame) -> DataFrame:
 
     ``pages`` must carry a ``dataset`` column (see ``with_dataset``).
     """
-    return classify_responses(distinct_pages(pages)).select(
+    return classify_responses(spread_for_parsing(distinct_pages(pages))).select(
         "dataset", "page_id", "outcome", "excerpt"
     )
 
@@ -158,7 +158,7 @@ def accepted_documents(pages: DataFrame) -> DataFrame:
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """The quarantine: rejected pages with outcome, excerpt and fetch facts."""
-    checked = classify_responses(distinct_pages(pages))
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages)))
     return checked.where(F.col("outcome") != "ok").select(
         "dataset", "page_id", "url", "page_no", "fetched_at", "status_code", "outcome", "excerpt"
     )
