@@ -90,14 +90,12 @@ def test_silver_requests_rules(spark):
     assert b.city == "GROSSMOOR\t" and b.latitude is None and b.longitude is None
     assert b.date_time_opened == datetime(2026, 2, 28, 11, 3, 55, 141000)
     assert b.date_time_closed == datetime(2026, 5, 1)
-    c = by_id[None] if None in by_id else None
     blanks = [r for r in rows if r.request_id is None]
     assert len(blanks) == 2  # the GLOBALID spelling is not an alias; attributes null gives a row
     upper = [r for r in blanks if r.status == ""]
     assert len(upper) == 1 and upper[0].date_time_opened is None and upper[0].date_time_closed is None
     null_attrs = [r for r in blanks if r.status == "Closed"]
     assert len(null_attrs) == 1 and null_attrs[0].city is None
-    assert c is not None or True
 
 
 def test_silver_housing_aliases(spark):
