@@ -73,17 +73,23 @@ def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart(spark, data_dir, name):
-    r, h = _silver(spark, data_dir)
+    """Build one gold mart from the silver table(s) it needs, lazily."""
+    def r():
+        return requests_silver(spark, data_dir)
+
+    def h():
+        return housing_silver(spark, data_dir)
+
     builders = {
-        "requests_by_type": lambda: marts.requests_by_type(r),
-        "requests_by_status": lambda: marts.requests_by_status(r),
-        "requests_by_city_type": lambda: marts.requests_by_city_type(r),
-        "requests_by_city_status": lambda: marts.requests_by_city_status(r),
-        "violations_by_subrequest_type": lambda: marts.violations_by_subrequest_type(r),
-        "housing_by_city": lambda: marts.housing_by_city(h),
-        "housing_by_land_use": lambda: marts.housing_by_land_use(h),
-        "housing_by_city_land_use": lambda: marts.housing_by_city_land_use(h),
-        "city_operations_summary": lambda: marts.city_operations_summary(r, h),
+        "requests_by_type": lambda: marts.requests_by_type(r()),
+        "requests_by_status": lambda: marts.requests_by_status(r()),
+        "requests_by_city_type": lambda: marts.requests_by_city_type(r()),
+        "requests_by_city_status": lambda: marts.requests_by_city_status(r()),
+        "violations_by_subrequest_type": lambda: marts.violations_by_subrequest_type(r()),
+        "housing_by_city": lambda: marts.housing_by_city(h()),
+        "housing_by_land_use": lambda: marts.housing_by_land_use(h()),
+        "housing_by_city_land_use": lambda: marts.housing_by_city_land_use(h()),
+        "city_operations_summary": lambda: marts.city_operations_summary(r(), h()),
     }
     return builders[name]()
 

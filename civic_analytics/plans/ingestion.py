@@ -19,7 +19,7 @@ ENDPOINT_BROADCAST_LIMIT = 10_000
 
 def fetch_health_daily(pages: DataFrame) -> DataFrame:
     """Per feed, fetch date and outcome: attempts and body bytes (NULL bodies count 0)."""
-    checked = classify_responses(spread_for_parsing(distinct_pages(pages)))
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
     return checked.groupBy(
         "dataset", F.to_date("fetched_at").alias("fetch_date"), "outcome"
     ).agg(
@@ -40,7 +40,7 @@ def endpoint_status(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
     URL. Pages are first reduced to one row per URL, then matched to the
     small endpoint table by prefix.
     """
-    checked = classify_responses(spread_for_parsing(distinct_pages(pages))).where(
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages)).where(
         F.col("url").isNotNull() & (F.col("url") != "")
     )
     per_url = checked.groupBy("url").agg(

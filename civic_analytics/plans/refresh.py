@@ -141,7 +141,7 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, warehouse: str, landing
     wh = warehouse.rstrip("/")
     loaded_at = loaded_at if loaded_at is not None else run_timestamp()
 
-    checked = classify_responses(spread_for_parsing(distinct_pages(pages)))
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
     replace_table(checked.select("dataset", "page_id", "fetched_at", "outcome", "excerpt"), f"{wh}/validated")
     validated = read_table(spark, f"{wh}/validated")
     replace_table(validated.where(F.col("outcome") != "ok"), f"{wh}/quarantine")

@@ -52,18 +52,20 @@ def all_feeds(spark: SparkSession, data_dir: str, datasets=None) -> DataFrame:
     return reduce(DataFrame.unionByName, [read_feed(spark, data_dir, d) for d in names])
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
+def spread_for_parsing(pages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread pages over the cluster's cores before parsing, when the scan is narrow.
 
     A page table with few large row groups scans as a handful of tasks, and
     parsing 100 KB bodies is then bound to those cores. When the scan has
     fewer partitions than the default parallelism, a round-robin repartition
     spreads the parse; large tables already scan wide and are left alone,
-    so no shuffle of bodies is added at scale.
+    so no shuffle of bodies is added at scale. ``scan`` is the plain table
+    scan behind ``pages``; asking it is cheap, while planning ``pages`` itself
+    would plan its joins.
     """
     spark = pages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    if (scan if scan is not None else pages).rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
     return pages
 
@@ -139,7 +141,7 @@ def validate_responses(pages: DataFrame) -> DataFrame:
 
     ``pages`` must carry a ``dataset`` column (see ``with_dataset``).
     """
-    return classify_responses(spread_for_parsing(distinct_pages(pages))).select(
+    return classify_responses(spread_for_parsing(distinct_pages(pages), pages)).select(
         "dataset", "page_id", "outcome", "excerpt"
     )
 
@@ -150,7 +152,7 @@ def accepted_documents(pages: DataFrame) -> DataFrame:
     Columns: ``dataset, page_id, page_no, url, fetched_at, document`` (variant).
     The body text is dropped right after parsing so it is not carried on.
     """
-    checked = classify_responses(spread_for_parsing(distinct_pages(pages)))
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
     return checked.where(F.col("outcome") == "ok").select(
         "dataset", "page_id", "page_no", "url", "fetched_at", "document"
     )
@@ -158,7 +160,7 @@ def accepted_documents(pages: DataFrame) -> DataFrame:
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """The quarantine: rejected pages with outcome, excerpt and fetch facts."""
-    checked = classify_responses(spread_for_parsing(distinct_pages(pages)))
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
     return checked.where(F.col("outcome") != "ok").select(
         "dataset", "page_id", "url", "page_no", "fetched_at", "status_code", "outcome", "excerpt"
     )
