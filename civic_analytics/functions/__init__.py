@@ -16,6 +16,9 @@ from civic_analytics.functions.values import (
     flexible_timestamp,
     has_attributes,
     try_decimal_double,
+    try_number,
+    try_timestamp,
+    with_default,
 )
 
 __all__ = [
@@ -32,4 +35,7 @@ __all__ = [
     "normalize_key",
     "trim_spaces",
     "try_decimal_double",
+    "try_number",
+    "try_timestamp",
+    "with_default",
 ]

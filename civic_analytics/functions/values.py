@@ -61,6 +61,34 @@ def try_decimal_double(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def with_default(c: Column | str, value) -> Column:
+    """A missing (NULL) value becomes ``value``; blanks are kept."""
+    return F.coalesce(_col(c), F.lit(value))
+
+
+def try_number(text: Column | str) -> Column:
+    """Decimal text as a whole number (half rounded away from zero), else NULL."""
+    t = _col(text)
+    return F.when(t.rlike(DECIMAL_TEXT), F.trim(t).try_cast("decimal(38,0)"))
+
+
+def try_timestamp(text: Column | str) -> Column:
+    """ISO ``yyyy-MM-dd[ T]HH:mm:ss[.fff]`` text (zone dropped) or ``MM/dd/yyyy`` as TIMESTAMP_NTZ, else NULL."""
+    t = _col(text)
+    iso = F.concat(
+        F.regexp_extract(t, ISO_TIMESTAMP, 1), F.lit(" "), F.regexp_extract(t, ISO_TIMESTAMP, 2)
+    ).try_cast("timestamp_ntz")
+    us = F.concat(
+        F.regexp_extract(t, US_DATE, 3),
+        F.lit("-"),
+        F.lpad(F.regexp_extract(t, US_DATE, 1), 2, "0"),
+        F.lit("-"),
+        F.lpad(F.regexp_extract(t, US_DATE, 2), 2, "0"),
+        F.lit(" 00:00:00"),
+    ).try_cast("timestamp_ntz")
+    return F.when(t.rlike(ISO_TIMESTAMP), iso).when(t.rlike(US_DATE), us)
+
+
 def epoch_millis_to_timestamp(digits: Column | str) -> Column:
     """Digits-only text as epoch milliseconds, read as UTC wall clock.
 
@@ -83,19 +111,4 @@ def flexible_timestamp(text: Column | str) -> Column:
     * anything else ('N/A', '', other formats): NULL.
     """
     t = _col(text)
-    iso = F.concat(
-        F.regexp_extract(t, ISO_TIMESTAMP, 1), F.lit(" "), F.regexp_extract(t, ISO_TIMESTAMP, 2)
-    ).try_cast("timestamp_ntz")
-    us = F.concat(
-        F.regexp_extract(t, US_DATE, 3),
-        F.lit("-"),
-        F.lpad(F.regexp_extract(t, US_DATE, 1), 2, "0"),
-        F.lit("-"),
-        F.lpad(F.regexp_extract(t, US_DATE, 2), 2, "0"),
-        F.lit(" 00:00:00"),
-    ).try_cast("timestamp_ntz")
-    return (
-        F.when(t.rlike(DIGITS_ONLY), epoch_millis_to_timestamp(t))
-        .when(t.rlike(ISO_TIMESTAMP), iso)
-        .when(t.rlike(US_DATE), us)
-    )
+    return F.when(t.rlike(DIGITS_ONLY), epoch_millis_to_timestamp(t)).otherwise(try_timestamp(t))

@@ -17,6 +17,54 @@ def count_by(df: DataFrame, keys, name: str = "total") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def average_by(df: DataFrame, keys, value: str, name: str) -> DataFrame:
+    """``AVG`` per group; NULLs are skipped, NULL when the group has none."""
+    return df.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def min_max_by(df: DataFrame, keys, value: str, prefix: str = "") -> DataFrame:
+    """``MIN`` and ``MAX`` of a value per group."""
+    return df.groupBy(*keys).agg(
+        F.min(value).alias(f"{prefix}minimum"), F.max(value).alias(f"{prefix}maximum")
+    )
+
+
+def count_matching_by(df: DataFrame, keys, predicate: Column, name: str) -> DataFrame:
+    """Rows per group where ``predicate`` is true; a NULL predicate counts 0."""
+    return df.groupBy(*keys).agg(F.count_if(predicate).alias(name))
+
+
+def row_count(df: DataFrame, name: str = "record_count") -> DataFrame:
+    """Ungrouped ``COUNT(*)`` as a one-row DataFrame."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def where_equals(df: DataFrame, col: str, value) -> DataFrame:
+    """Exact match on ``col``; ``None`` means no filter."""
+    return df if value is None else df.where(F.col(col) == F.lit(value))
+
+
+def drop_null_keys(df: DataFrame, col: str) -> DataFrame:
+    """Remove rows whose key is NULL."""
+    return df.where(F.col(col).isNotNull())
+
+
+def sort_by(df: DataFrame, col: str, descending: bool = True) -> DataFrame:
+    """One-key sort; NULLs first when descending, last when ascending."""
+    c = F.col(col)
+    return df.orderBy(c.desc_nulls_first() if descending else c.asc_nulls_last())
+
+
+def sort_by_keys(df: DataFrame, keys, measure: str) -> DataFrame:
+    """Keys ascending, then the measure descending."""
+    return df.orderBy(*[F.col(k).asc() for k in keys], F.col(measure).desc())
+
+
+def take_rows(df: DataFrame, n: int) -> DataFrame:
+    """Any ``n`` rows (an unordered ``LIMIT``), for previews."""
+    return df.limit(n)
+
+
 def sum_by(df: DataFrame, keys, measure: str, name: str | None = None) -> DataFrame:
     """Re-aggregate a stored measure per group."""
     return df.groupBy(*keys).agg(F.sum(measure).alias(name or measure))

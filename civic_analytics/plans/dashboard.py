@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import kpi_label
-from civic_analytics.operators.relational import grand_totals, ranked, sum_by, top_k
+from civic_analytics.operators.relational import drop_null_keys, grand_totals, ranked, sum_by, top_k, where_equals
 from civic_analytics.plans.marts import SUMMARY_MEASURES
 
 ALL_CITIES = "ALL CITIES"
@@ -28,7 +28,7 @@ def city_ranking(summary: DataFrame) -> DataFrame:
 
 def city_options(summary: DataFrame) -> DataFrame:
     """Picker list: position 0 is 'ALL CITIES', then non-NULL cities by rank."""
-    ranking = city_ranking(summary).where(F.col("city").isNotNull())
+    ranking = drop_null_keys(city_ranking(summary), "city")
     first = summary.sparkSession.createDataFrame([(0, ALL_CITIES)], "position int, option string")
     rest = ranking.select(F.col("rank").cast("int").alias("position"), F.col("city").alias("option"))
     return first.unionByName(rest)
@@ -45,7 +45,7 @@ def kpis_all_cities(summary: DataFrame) -> DataFrame:
 
 def kpis_for_city(summary: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     """Always one row: that city's four measures, or zeros when it is absent."""
-    chosen = summary.where(F.col("city") == F.lit(city))
+    chosen = where_equals(summary, "city", city)
     return chosen.agg(
         F.coalesce(F.max("total_311_requests"), F.lit(0)).cast("long").alias("total_311_requests"),
         F.coalesce(F.max("total_property_violations"), F.lit(0)).cast("long").alias("total_property_violations"),
@@ -88,24 +88,24 @@ def top_cities_by_requests(summary: DataFrame, k: int = 10) -> DataFrame:
 
 
 def city_top_request_types(by_city_type: DataFrame, city: str = DEFAULT_CITY, k: int = 7) -> DataFrame:
-    chosen = by_city_type.where(F.col("city") == F.lit(city))
+    chosen = where_equals(by_city_type, "city", city)
     summed = sum_by(chosen, ["request_type"], "total_requests")
     order = [F.col("total_requests").desc(), F.col("request_type").asc()]
     return top_k(summed.select("request_type", F.col("total_requests").cast("long")), order, k)
 
 
 def city_appraisal(by_city: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
-    return by_city.where(F.col("property_city") == F.lit(city)).select(
+    return where_equals(by_city, "property_city", city).select(
         "property_city", "average_appraised_value"
     )
 
 
 def city_top_land_uses(by_city_land_use: DataFrame, city: str = DEFAULT_CITY, k: int = 7) -> DataFrame:
-    chosen = by_city_land_use.where(F.col("property_city") == F.lit(city))
+    chosen = where_equals(by_city_land_use, "property_city", city)
     summed = sum_by(chosen, ["land_use_description"], "total_properties")
     order = [F.col("total_properties").desc(), F.col("land_use_description").asc()]
     return top_k(summed.select("land_use_description", F.col("total_properties").cast("long")), order, k)
 
 
 def city_request_total(summary: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
-    return summary.where(F.col("city") == F.lit(city)).select("city", "total_311_requests")
+    return where_equals(summary, "city", city).select("city", "total_311_requests")

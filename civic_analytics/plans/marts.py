@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import matches_category, non_blank, normalize_key
-from civic_analytics.operators.relational import count_by, outer_merge, zero_fill
+from civic_analytics.operators.relational import count_by, drop_null_keys, outer_merge, zero_fill
 
 # Names of the nine gold tables, in build order.
 GOLD_TABLES = [
@@ -126,7 +126,7 @@ def city_operations_summary(r: DataFrame, h: DataFrame) -> DataFrame:
     multiplied; the full outer join then sees one row per city per side.
     A city on one side only gets zeros for the other.
     """
-    merged = outer_merge(request_side(r), housing_side(h), "city").where(F.col("city").isNotNull())
+    merged = drop_null_keys(outer_merge(request_side(r), housing_side(h), "city"), "city")
     filled = zero_fill(merged, SUMMARY_MEASURES)
     return filled.select(
         "city",

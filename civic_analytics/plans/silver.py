@@ -19,6 +19,7 @@ from civic_analytics.functions.values import (
     first_attribute,
     flexible_timestamp,
     try_decimal_double,
+    with_default,
 )
 from civic_analytics.operators.flatten import flatten_features
 
@@ -70,7 +71,7 @@ def _typed(attrs: Column, aliases, kind: str) -> Column:
     if kind == "text":
         return text
     if kind == "status":
-        return F.coalesce(text, F.lit(DEFAULT_STATUS))
+        return with_default(text, DEFAULT_STATUS)
     if kind == "key":
         return normalize_key(text)
     if kind == "double":
