@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from civic_analytics.plans.layers import requests_silver
@@ -26,8 +27,7 @@ def _split_pages(spark, data_dir, parts):
     """Write the request pages as several files, newest first, with a repeated file."""
     pages = spark.read.parquet(f"{data_dir}/request_pages.parquet")
     folder = tempfile.mkdtemp(prefix="pages-")
-    ordered = pages.withColumn("_b", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(F.col("fetched_at").desc())))
+    ordered = pages.withColumn("_b", F.ntile(parts).over(Window.orderBy(F.col("fetched_at").desc())))
     for b in range(1, parts + 1):
         ordered.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{folder}/part{b}")
     # a replayed copy of the first batch
@@ -85,3 +85,31 @@ def test_streams_match_batch_results(spark, data_root):
     counts = stream_city_request_counts(spark, stream_dir, tempfile.mkdtemp(), tempfile.mkdtemp(), 1)
     cols = ["city", "total_311_requests", "total_property_violations"]
     assert _multiset(counts, cols) == _multiset(request_side(expected), cols)
+
+
+def test_current_requests_stream_matches_batch(spark, data_root):
+    from civic_analytics.streaming.pages import stream_current_requests
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    _, stream_dir = _split_pages(spark, data_dir, 3)
+    got = stream_current_requests(spark, stream_dir, tempfile.mkdtemp(), tempfile.mkdtemp(), files_per_batch=1)
+    expected = cur.current_requests(requests_silver(spark, data_dir, keep_versions=True))
+    cols = ["request_id", "status", "city", "date_time_closed", "first_seen_at", "last_seen_at", "versions"]
+    assert _multiset(got, cols) == _multiset(expected, cols)
+
+
+def test_hourly_window_counts_every_page_once(spark, data_root):
+    from civic_analytics.sources.pages import classify_responses, distinct_pages, payload_record_count
+    from civic_analytics.streaming.pages import stream_hourly_fetch_window
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    _, stream_dir = _split_pages(spark, data_dir, 2)
+    got = stream_hourly_fetch_window(spark, {"service_requests": stream_dir}, tempfile.mkdtemp(),
+                                     tempfile.mkdtemp())
+    pages = classify_responses(distinct_pages(read_feed(spark, data_dir, "service_requests")))
+    totals = got.agg(F.sum("pages"), F.sum("accepted_pages"), F.sum("records")).first()
+    expected = pages.agg(
+        F.count(F.lit(1)), F.count_if(F.col("outcome") == "ok"),
+        F.sum(F.when(F.col("outcome") == "ok", payload_record_count("document")).otherwise(0)),
+    ).first()
+    assert tuple(totals) == tuple(expected)
