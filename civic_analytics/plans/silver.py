@@ -66,8 +66,18 @@ def model_columns(model) -> list[str]:
     return [name for name, _, _ in model]
 
 
-def _typed(attrs: Column, aliases, kind: str) -> Column:
-    text = first_attribute(attrs, *aliases)
+def snapshot_file_name(dataset: Column | str, fetched_at: Column | str, page_id: Column | str) -> Column:
+    """``<dataset>/<dataset>_<yyyyMMdd_HHmmss>_<page_id>.json``, the landed file of a page."""
+    d = F.col(dataset) if isinstance(dataset, str) else dataset
+    ts = F.col(fetched_at) if isinstance(fetched_at, str) else fetched_at
+    pid = F.col(page_id) if isinstance(page_id, str) else page_id
+    return F.concat(
+        d, F.lit("/"), d, F.lit("_"), F.date_format(ts, "yyyyMMdd_HHmmss"),
+        F.lit("_"), pid.cast("string"), F.lit(".json"),
+    )
+
+
+def _cast_text(text: Column, kind: str) -> Column:
     if kind == "text":
         return text
     if kind == "status":
@@ -81,29 +91,21 @@ def _typed(attrs: Column, aliases, kind: str) -> Column:
     raise ValueError(f"unknown column kind {kind!r}")
 
 
-def snapshot_file_name(dataset: Column | str, fetched_at: Column | str, page_id: Column | str) -> Column:
-    """``<dataset>/<dataset>_<yyyyMMdd_HHmmss>_<page_id>.json``, the landed file of a page."""
-    d = F.col(dataset) if isinstance(dataset, str) else dataset
-    ts = F.col(fetched_at) if isinstance(fetched_at, str) else fetched_at
-    pid = F.col(page_id) if isinstance(page_id, str) else page_id
-    return F.concat(
-        d, F.lit("/"), d, F.lit("_"), F.date_format(ts, "yyyyMMdd_HHmmss"),
-        F.lit("_"), pid.cast("string"), F.lit(".json"),
-    )
-
-
 def project_model(records: DataFrame, model, record: str = "record") -> DataFrame:
     """Apply a model to flattened records that hold an 'attributes' key.
 
     Keeps every non-record column of ``records`` after the model columns.
-    The attributes object is extracted once per feature.
+    Each column's text (first non-NULL alias) is read once per feature and
+    placed behind a one-row generator, so the optimizer cannot copy the
+    variant lookups into every branch of the number and timestamp parsing.
     """
     attrs = F.try_variant_get(F.col(record), "$['attributes']", "variant")
     kept = [c for c in records.columns if c != record]
     with_attrs = records.select(*kept, attrs.alias("_attrs")).where(F.col("_attrs").isNotNull())
-    a = F.col("_attrs")
-    return with_attrs.select(
-        *[_typed(a, aliases, kind).alias(name) for name, aliases, kind in model], *kept
+    texts = F.struct(*[first_attribute("_attrs", *aliases).alias(f"_t_{name}") for name, aliases, _ in model])
+    read = with_attrs.select(*kept, F.inline(F.array(texts)))
+    return read.select(
+        *[_cast_text(F.col(f"_t_{name}"), kind).alias(name) for name, _, kind in model], *kept
     )
 
 
