@@ -24,6 +24,7 @@ from civic_analytics.sources.pages import (
     accepted_documents,
     classify_responses,
     distinct_pages,
+    exclude_keys,
     spread_for_parsing,
 )
 from civic_analytics.sources.snapshots import land_snapshots, load_raw_snapshots
@@ -47,7 +48,7 @@ def run_timestamp() -> Column:
 def _upsert(spark: SparkSession, versions: DataFrame, path: str, key: str, state_of, merge) -> VersionedTable:
     table = VersionedTable(spark, path)
     seen = table.read("pages")
-    batch = versions if seen is None else versions.join(seen, "page_id", "left_anti")
+    batch = exclude_keys(versions, seen)
     keyed, unkeyed = batch.where(F.col(key).isNotNull()), batch.where(F.col(key).isNull())
     new_state = state_of(keyed)
     old_state = table.read("state")
@@ -94,9 +95,7 @@ def incremental_load(spark: SparkSession, batch_pages: DataFrame, root: str,
     """
     store = AppendOnlyTable(spark, root)
     done = store.read("pages")
-    batch = distinct_pages(batch_pages)
-    if done is not None:
-        batch = batch.join(done, "page_id", "left_anti")
+    batch = exclude_keys(distinct_pages(batch_pages), done)
     loaded_at = loaded_at if loaded_at is not None else run_timestamp()
     docs = accepted_documents(batch)
     req = silver_requests(docs.where(F.col("dataset") == "service_requests"), loaded_at, keep_versions=True)

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Feed name of each page table.
 FEED_TABLES = {
@@ -70,22 +71,54 @@ def spread_for_parsing(pages: DataFrame, scan: DataFrame | None = None) -> DataF
     return pages
 
 
+def _bounded_keys(keys: DataFrame, key: str, limit: int) -> DataFrame | None:
+    """The keys as a small local table when there are at most ``limit``, else None."""
+    found = [row[0] for row in keys.select(key).limit(limit + 1).collect()]
+    if len(found) > limit:
+        return None
+    key_type = keys.schema[key].dataType
+    return keys.sparkSession.createDataFrame(
+        [(k,) for k in found], T.StructType([T.StructField(key, key_type, False)]))
+
+
+def exclude_keys(rows: DataFrame, done: DataFrame | None, key: str = "page_id",
+                 limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
+    """Rows whose ``key`` is not in ``done`` (a ledger of processed keys).
+
+    The ledger can be far larger than a batch, and the batch rows may carry
+    page bodies. Only keys meet first: the ledger entries that occur in the
+    batch are found with a join of key columns alone. When those hits are
+    few (at most ``limit``) they are broadcast and the rows are filtered
+    where they lie; otherwise the rows are anti-joined with a shuffle.
+    """
+    if done is None:
+        return rows
+    hits = done.select(key).join(rows.select(key).distinct(), key, "left_semi").distinct()
+    small = _bounded_keys(hits, key, limit)
+    if small is None:
+        return rows.join(hits, key, "left_anti")
+    if small.isEmpty():
+        return rows
+    return rows.join(F.broadcast(small), key, "left_anti")
+
+
 def distinct_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
     """One row per page id; copies of a fetch are identical rows.
 
     Only the key column is aggregated to find ids that occur more than once
     (a partial aggregate of 8-byte keys). Pages with a unique id pass through
-    without a shuffle. Repeated ids, usually few, are matched by a broadcast
-    join whose size was just counted; only those pages are shuffled to drop
-    their copies. Above the broadcast limit the same split uses shuffle joins.
+    without a shuffle. Repeated ids, usually few, are fetched once, at most
+    one more than the broadcast limit, and broadcast back as a small table;
+    only the pages holding them are shuffled to drop their copies. Above the
+    limit the same split uses shuffle joins against the aggregate.
     """
     repeated = (
         pages.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(key)
     )
-    n = repeated.count()
-    if n == 0:
+    small = _bounded_keys(repeated, key, REPEATED_BROADCAST_LIMIT)
+    if small is not None and small.isEmpty():
         return pages
-    side = F.broadcast(repeated) if n <= REPEATED_BROADCAST_LIMIT else repeated
+    side = repeated if small is None else F.broadcast(small)
     single = pages.join(side, key, "left_anti")
     copies = pages.join(side, key, "left_semi").dropDuplicates([key])
     return single.unionByName(copies)

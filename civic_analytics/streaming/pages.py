@@ -26,6 +26,7 @@ from civic_analytics.sources.pages import (
     accepted_documents,
     classify_responses,
     distinct_pages,
+    exclude_keys,
     payload_record_count,
 )
 from civic_analytics.sources.tables import AppendOnlyTable, VersionedTable
@@ -68,8 +69,7 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 
 
 def _new_pages(batch: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    pages = distinct_pages(batch)
-    return pages if ledger is None else pages.join(ledger, "page_id", "left_anti")
+    return exclude_keys(distinct_pages(batch), ledger)
 
 
 def silver_requests_sink(store_path: str):
