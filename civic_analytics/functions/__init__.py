@@ -11,6 +11,7 @@ from civic_analytics.functions.text import (
 from civic_analytics.functions.values import (
     attribute,
     attribute_text,
+    elapsed_seconds,
     epoch_millis_to_timestamp,
     first_attribute,
     flexible_timestamp,
@@ -24,6 +25,7 @@ from civic_analytics.functions.values import (
 __all__ = [
     "attribute",
     "attribute_text",
+    "elapsed_seconds",
     "epoch_millis_to_timestamp",
     "first_attribute",
     "flexible_timestamp",

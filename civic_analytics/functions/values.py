@@ -61,6 +61,23 @@ def try_decimal_double(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock seconds from ``start`` to ``end`` (TIMESTAMP_NTZ), negative when end is earlier.
+
+    Subtracting zone-less timestamps gives a day-time interval with no time
+    zone involved; its fields are summed. Conversions through epoch
+    microseconds would pass through the session zone and shift intervals
+    that touch a daylight-saving change.
+    """
+    iv = _col(end) - _col(start)
+    return (
+        F.extract(F.lit("DAY"), iv).cast("double") * 86400.0
+        + F.extract(F.lit("HOUR"), iv).cast("double") * 3600.0
+        + F.extract(F.lit("MINUTE"), iv).cast("double") * 60.0
+        + F.extract(F.lit("SECOND"), iv).cast("double")
+    )
+
+
 def with_default(c: Column | str, value) -> Column:
     """A missing (NULL) value becomes ``value``; blanks are kept."""
     return F.coalesce(_col(c), F.lit(value))

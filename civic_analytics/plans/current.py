@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import is_blank, matches_category, non_blank, normalize_key, trim_spaces
+from civic_analytics.functions.values import elapsed_seconds
 from civic_analytics.operators.sequence import sequence_scan
 from civic_analytics.plans.marts import city_operations_summary
 from civic_analytics.plans.silver import HOUSING_COLUMNS, REQUEST_COLUMNS
@@ -108,7 +109,7 @@ def daily_request_changes(silver_with_versions: DataFrame, history: DataFrame |
     state = request_state(silver_with_versions)
     if history is None:
         history = request_status_history(silver_with_versions)
-    new =state.groupBy(F.to_date("first_seen_at").alias("fetch_date")).agg(
+    new = state.groupBy(F.to_date("first_seen_at").alias("fetch_date")).agg(
         F.count(F.lit(1)).alias("new_requests"))
     last = state.groupBy(F.to_date("last_seen_at").alias("fetch_date")).agg(
         F.count(F.lit(1)).alias("last_seen"))
@@ -173,9 +174,7 @@ def resolution_time_by_type(requests_now: DataFrame) -> DataFrame:
     rows = requests_now.where(non_blank("request_type")).where(
         F.col("date_time_opened").isNotNull() & F.col("date_time_closed").isNotNull()
     )
-    seconds = F.unix_micros(F.col("date_time_closed").cast("timestamp")) - F.unix_micros(
-        F.col("date_time_opened").cast("timestamp"))
-    hours = seconds / F.lit(3_600_000_000.0)
+    hours = elapsed_seconds("date_time_opened", "date_time_closed") / F.lit(3600.0)
     good = F.col("date_time_closed") >= F.col("date_time_opened")
     return rows.groupBy("request_type").agg(
         F.count_if(good).alias("closed_requests"),
@@ -245,9 +244,9 @@ def near_duplicate_requests(requests_now: DataFrame, window_hours: int = 24) ->
     )
     keys, order = ["_addr", "_type"], ["_opened", "request_id"]
     walked = sequence_scan(rows, keys, order, lag=["_opened"])
-    gap = F.unix_micros(F.col("_opened").cast("timestamp")) - F.unix_micros(F.col("prev__opened").cast("timestamp"))
+    gap = elapsed_seconds("prev__opened", "_opened")
     starts = walked.withColumn(
-        "_start", F.col("is_first") | (gap > F.lit(window_hours * 3_600_000_000))
+        "_start", F.col("is_first") | (gap > F.lit(window_hours * 3600.0))
     ).select("request_id", *keys, *order[:1], "_start")
     numbered = sequence_scan(starts, keys, order, running="_start")
     members = numbered.select("request_id", *keys, F.col("running_count").alias("_group"))

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civic_analytics.functions.values import elapsed_seconds
 from civic_analytics.sources.workspace import work_root
 
 SEED = 42
@@ -89,10 +90,8 @@ def request_closure_model(requests_now: DataFrame, days: int = 7) -> DataFrame:
     Label: closed, with a closing time no more than ``days`` after opening.
     Logistic regression; returns held-out area under ROC and the positive rate.
     """
-    micros = F.unix_micros(F.col("date_time_closed").cast("timestamp")) - F.unix_micros(
-        F.col("date_time_opened").cast("timestamp"))
-    closed_fast = F.col("date_time_closed").isNotNull() & (micros >= 0) & (
-        micros <= F.lit(days * 86_400_000_000))
+    seconds = elapsed_seconds("date_time_opened", "date_time_closed")
+    closed_fast = F.col("date_time_closed").isNotNull() & (seconds >= 0) & (seconds <= F.lit(days * 86400.0))
     rows = requests_now.where(F.col("date_time_opened").isNotNull()).select(
         _category("request_type").alias("request_type"),
         _category("city").alias("city"),
