@@ -338,6 +338,11 @@ def open_backlog_by_city(spark, data_dir):
     return cur.open_backlog_by_city(_requests_now(spark, data_dir))
 
 
+def request_backlog_aging(spark, data_dir):
+    """Open current requests per city by age since opening."""
+    return cur.request_backlog_aging(_requests_now(spark, data_dir))
+
+
 def requests_opened_daily(spark, data_dir):
     return cur.requests_opened_daily(_requests_now(spark, data_dir))
 

@@ -149,6 +149,35 @@ def open_backlog_by_city(requests_now: DataFrame) -> DataFrame:
     )
 
 
+# Age buckets of open requests, in whole days since opening: label, lowest day, highest day.
+AGE_BUCKETS = [("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("over 90", 91, None)]
+
+
+def request_backlog_aging(requests_now: DataFrame) -> DataFrame:
+    """Open requests per city and age bucket, aged to the newest fetch in the data.
+
+    Age is measured from ``date_time_opened`` to the latest ``last_seen_at``
+    over all requests (one value, fetched with a single aggregate), so reruns
+    over the same data agree. Open and city rules are those of the backlog;
+    rows without an opening time go to 'unknown'.
+    Returns ``city, age_bucket, open_requests``.
+    """
+    as_of = requests_now.agg(F.max("last_seen_at")).first()[0]
+    open_rows = requests_now.where(non_blank("city")).where(
+        F.coalesce(F.upper(trim_spaces("status")) != F.lit("CLOSED"), F.lit(True))
+    )
+    # passed as text: a datetime literal would be read in the session zone
+    as_of_col = F.lit(None if as_of is None else as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    days = F.floor(elapsed_seconds(F.col("date_time_opened"), as_of_col) / F.lit(86400.0))
+    bucket = F.lit("unknown")
+    for label, low, high in reversed(AGE_BUCKETS):
+        cond = days >= F.lit(low) if high is None else days.between(low, high)
+        bucket = F.when(cond, F.lit(label)).otherwise(bucket)
+    bucket = F.when(days < 0, F.lit("opened after last fetch")).otherwise(bucket)
+    return open_rows.groupBy("city", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("open_requests"))
+
+
 def requests_opened_daily(requests_now: DataFrame) -> DataFrame:
     """Requests and violations opened per day, per city ('UNKNOWN' when blank) and 'ALL'."""
     rows = requests_now.where(F.col("date_time_opened").isNotNull()).select(

@@ -38,8 +38,9 @@ RAW_TABLES = {
 
 
 def run_timestamp() -> Column:
-    """One zone-less load time for a whole run."""
-    return F.lit(datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    """One zone-less load time for a whole run: the local wall clock, as text so
+    that the session time zone does not shift it."""
+    return F.lit(datetime.now().replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 # ---- current-state upserts -----------------------------------------------------

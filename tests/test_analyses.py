@@ -133,3 +133,22 @@ def test_approx_top_types(spark, data_dir):
     for t, c in counts.items():
         if c > tenth + 0.01 * n:
             assert t in got
+
+
+def test_request_backlog_aging(spark, data_dir, now):
+    as_of = now.last_seen_at.max()
+    rows = now[~_blank(now.city)]
+    rows = rows[rows.status.isna() | (rows.status.fillna("").str.strip(" ").str.upper() != "CLOSED")].copy()
+    days = ((as_of - rows.date_time_opened).dt.total_seconds() // 86400)
+
+    def bucket(d):
+        if pd.isna(d):
+            return "unknown"
+        if d < 0:
+            return "opened after last fetch"
+        return "0-7" if d <= 7 else "8-30" if d <= 30 else "31-90" if d <= 90 else "over 90"
+
+    rows["b"] = [bucket(d) for d in days]
+    expected = {(c, b): len(g) for (c, b), g in rows.groupby(["city", "b"])}
+    got = {(r.city, r.age_bucket): r.open_requests for r in jobs.request_backlog_aging(spark, data_dir).collect()}
+    assert got == expected
