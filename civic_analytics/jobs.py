@@ -27,7 +27,7 @@ from civic_analytics.sources.pages import (
 )
 from civic_analytics.sources.pages import validate_responses as classify
 from civic_analytics.sources.tables import read_table, replace_table
-from civic_analytics.sources.workspace import fresh_dir
+from civic_analytics.sources.workspace import fresh_dir, reused
 
 REQUEST_VERSION_COLUMNS = [
     "request_id", "request_type", "subrequest_type", "status", "city", "address",
@@ -225,7 +225,7 @@ def fetch_health_daily(spark, data_dir):
 
 
 def not_null_tests(spark, data_dir):
-    r, h = _silver(spark, data_dir)
+    r, h = reused(requests_silver(spark, data_dir)), housing_silver(spark, data_dir)
     tables = {
         "silver_requests": r,
         "requests_by_type": marts.requests_by_type(r),
@@ -244,13 +244,17 @@ def check_accepted_status(spark, data_dir):
 
 
 def table_counts(spark, data_dir):
-    docs = accepted_documents(all_feeds(spark, data_dir))
+    docs = reused(accepted_documents(all_feeds(spark, data_dir)))
     raw = {
         "raw_requests": docs.where(F.col("dataset") == "service_requests"),
         "raw_parcels": docs.where(F.col("dataset") == "property_parcels"),
         "raw_facilities": docs.where(F.col("dataset") == "public_safety_facilities"),
     }
-    r, h = _silver(spark, data_dir)
+    from civic_analytics.plans.silver import silver_housing as housing_model
+    from civic_analytics.plans.silver import silver_requests as requests_model
+
+    r = requests_model(docs.where(F.col("dataset") == "service_requests"))
+    h = housing_model(docs.where(F.col("dataset") == "property_parcels"))
     return qa.table_counts(raw, flatten_bronze(docs), {"silver_requests": r, "silver_housing": h})
 
 
@@ -273,7 +277,7 @@ def preview_silver(spark, data_dir):
 
 
 def preview_gold(spark, data_dir):
-    r, h = _silver(spark, data_dir)
+    r, h = reused(requests_silver(spark, data_dir)), reused(housing_silver(spark, data_dir))
     return qa.preview_gold(marts.city_operations_summary(r, h), marts.requests_by_type(r), marts.housing_by_city(h))
 
 
@@ -327,7 +331,7 @@ def request_status_history(spark, data_dir):
 
 
 def daily_request_changes(spark, data_dir):
-    return cur.daily_request_changes(_request_versions(spark, data_dir))
+    return cur.daily_request_changes(reused(_request_versions(spark, data_dir)))
 
 
 def city_operations_summary_current(spark, data_dir):

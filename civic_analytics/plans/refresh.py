@@ -28,7 +28,14 @@ from civic_analytics.sources.pages import (
     spread_for_parsing,
 )
 from civic_analytics.sources.snapshots import land_snapshots, load_raw_snapshots
-from civic_analytics.sources.tables import AppendOnlyTable, VersionedTable, read_table, replace_table
+from civic_analytics.sources.tables import (
+    AppendOnlyTable,
+    VersionedTable,
+    read_table,
+    replace_table,
+    write_tables,
+)
+from civic_analytics.sources.workspace import reused
 
 RAW_TABLES = {
     "service_requests": "raw_requests",
@@ -49,7 +56,8 @@ def run_timestamp() -> Column:
 def _upsert(spark: SparkSession, versions: DataFrame, path: str, key: str, state_of, merge) -> VersionedTable:
     table = VersionedTable(spark, path)
     seen = table.read("pages")
-    batch = exclude_keys(versions, seen)
+    # three parts are written from the batch: parse its pages once
+    batch = exclude_keys(reused(versions), seen)
     keyed, unkeyed = batch.where(F.col(key).isNotNull()), batch.where(F.col(key).isNull())
     new_state = state_of(keyed)
     old_state = table.read("state")
@@ -98,7 +106,7 @@ def incremental_load(spark: SparkSession, batch_pages: DataFrame, root: str,
     done = store.read("pages")
     batch = exclude_keys(distinct_pages(batch_pages), done)
     loaded_at = loaded_at if loaded_at is not None else run_timestamp()
-    docs = accepted_documents(batch)
+    docs = reused(accepted_documents(batch))
     req = silver_requests(docs.where(F.col("dataset") == "service_requests"), loaded_at, keep_versions=True)
     hou = silver_housing(docs.where(F.col("dataset") == "property_parcels"), loaded_at, keep_versions=True)
     store.append({
@@ -141,29 +149,30 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, warehouse: str, landing
     wh = warehouse.rstrip("/")
     loaded_at = loaded_at if loaded_at is not None else run_timestamp()
 
-    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
+    unique = distinct_pages(pages)
+    checked = classify_responses(spread_for_parsing(unique, pages))
     replace_table(checked.select("dataset", "page_id", "fetched_at", "outcome", "excerpt"), f"{wh}/validated")
     validated = read_table(spark, f"{wh}/validated")
     replace_table(validated.where(F.col("outcome") != "ok"), f"{wh}/quarantine")
 
     ok_ids = validated.where(F.col("outcome") == "ok").select("page_id")
-    accepted = distinct_pages(pages).join(ok_ids, "page_id", "left_semi").select(
+    accepted = unique.join(ok_ids, "page_id", "left_semi").select(
         "dataset", "page_id", "fetched_at", "body")
     replace_table(land_snapshots(accepted, landing), f"{wh}/landed")
 
-    raw = {}
-    for dataset, name in RAW_TABLES.items():
-        replace_table(load_raw_snapshots(spark, landing, dataset, loaded_at), f"{wh}/{name}")
-        raw[dataset] = read_table(spark, f"{wh}/{name}")
+    write_tables({f"{wh}/{name}": load_raw_snapshots(spark, landing, dataset, loaded_at)
+                  for dataset, name in RAW_TABLES.items()})
+    raw = {dataset: read_table(spark, f"{wh}/{name}") for dataset, name in RAW_TABLES.items()}
 
-    replace_table(silver_requests(raw["service_requests"], loaded_at), f"{wh}/silver_requests")
-    replace_table(silver_housing(raw["property_parcels"], loaded_at), f"{wh}/silver_housing")
+    write_tables({
+        f"{wh}/silver_requests": silver_requests(raw["service_requests"], loaded_at),
+        f"{wh}/silver_housing": silver_housing(raw["property_parcels"], loaded_at),
+    })
     r = read_table(spark, f"{wh}/silver_requests")
     h = read_table(spark, f"{wh}/silver_housing")
 
     gold = marts.build_gold(r, h)
-    for name, df in gold.items():
-        replace_table(df, f"{wh}/{name}")
+    write_tables({f"{wh}/{name}": df for name, df in gold.items()})
     stored_gold = {name: read_table(spark, f"{wh}/{name}") for name in gold}
 
     tests = qa.not_null_tests({"silver_requests": r, **stored_gold})

@@ -19,6 +19,20 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], parallel: int = 4) -> None:
+    """Replace several independent tables, submitting their jobs concurrently.
+
+    Spark runs jobs from different threads side by side, so small writes
+    overlap instead of queueing; any failure is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = [pool.submit(replace_table, df, path) for path, df in tables.items()]
+    for f in futures:
+        f.result()
+
+
 def read_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """Scan a stored table, optionally with a column list (pruned at the scan)."""
     df = spark.read.parquet(path)

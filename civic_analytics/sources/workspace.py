@@ -29,3 +29,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root, for one run of one job."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reused(df):
+    """Materialize ``df`` once when several outputs read it.
+
+    A reliable checkpoint in the shared work folder: later reads scan the
+    written rows instead of parsing the page bodies again, and the rows
+    survive the loss of an executor.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
