@@ -26,7 +26,7 @@ from civic_analytics.sources.pages import (
     read_pages,
 )
 from civic_analytics.sources.pages import validate_responses as classify
-from civic_analytics.sources.tables import read_table, replace_table
+from civic_analytics.sources.tables import publish, read_table, replace_table
 from civic_analytics.sources.workspace import fresh_dir, reused
 
 REQUEST_VERSION_COLUMNS = [
@@ -38,9 +38,7 @@ REQUEST_VERSION_COLUMNS = [
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a table in a fresh folder and return the stored table."""
-    path = fresh_dir(spark, name)
-    replace_table(df, path)
-    return read_table(spark, path)
+    return publish(df, fresh_dir(spark, name))
 
 
 def _silver(spark, data_dir):

@@ -162,18 +162,20 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, warehouse: str, landing
 
     write_tables({f"{wh}/{name}": load_raw_snapshots(spark, landing, dataset, loaded_at)
                   for dataset, name in RAW_TABLES.items()})
-    raw = {dataset: read_table(spark, f"{wh}/{name}") for dataset, name in RAW_TABLES.items()}
+    raw_schema = load_raw_snapshots(spark, landing, "service_requests", loaded_at).schema
+    raw = {dataset: read_table(spark, f"{wh}/{name}", schema=raw_schema) for dataset, name in RAW_TABLES.items()}
 
-    write_tables({
-        f"{wh}/silver_requests": silver_requests(raw["service_requests"], loaded_at),
-        f"{wh}/silver_housing": silver_housing(raw["property_parcels"], loaded_at),
-    })
-    r = read_table(spark, f"{wh}/silver_requests")
-    h = read_table(spark, f"{wh}/silver_housing")
+    silver = {
+        "silver_requests": silver_requests(raw["service_requests"], loaded_at),
+        "silver_housing": silver_housing(raw["property_parcels"], loaded_at),
+    }
+    write_tables({f"{wh}/{name}": df for name, df in silver.items()})
+    r = read_table(spark, f"{wh}/silver_requests", schema=silver["silver_requests"].schema)
+    h = read_table(spark, f"{wh}/silver_housing", schema=silver["silver_housing"].schema)
 
     gold = marts.build_gold(r, h)
     write_tables({f"{wh}/{name}": df for name, df in gold.items()})
-    stored_gold = {name: read_table(spark, f"{wh}/{name}") for name in gold}
+    stored_gold = {name: read_table(spark, f"{wh}/{name}", schema=df.schema) for name, df in gold.items()}
 
     tests = qa.not_null_tests({"silver_requests": r, **stored_gold})
     replace_table(tests, f"{wh}/not_null_tests")

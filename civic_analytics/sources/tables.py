@@ -19,6 +19,12 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the stored table."""
+    replace_table(df, path)
+    return read_table(df.sparkSession, path, schema=df.schema)
+
+
 def write_tables(tables: dict[str, DataFrame], parallel: int = 4) -> None:
     """Replace several independent tables, submitting their jobs concurrently.
 
@@ -33,9 +39,14 @@ def write_tables(tables: dict[str, DataFrame], parallel: int = 4) -> None:
         f.result()
 
 
-def read_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """Scan a stored table, optionally with a column list (pruned at the scan)."""
-    df = spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, columns=None, schema=None) -> DataFrame:
+    """Scan a stored table, optionally with a column list (pruned at the scan).
+
+    With the ``schema`` it was written with, no job is spent reading file
+    footers to infer it.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
     return df.select(*columns) if columns else df
 
 
