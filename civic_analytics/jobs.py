@@ -18,24 +18,12 @@ from civic_analytics.plans import dashboard as dash
 from civic_analytics.plans import ingestion as ing
 from civic_analytics.plans import marts
 from civic_analytics.plans import quality as qa
-from civic_analytics.plans.layers import housing_silver, parcel_documents, request_documents, requests_silver
-from civic_analytics.sources.pages import (
-    FEED_TABLES,
-    accepted_documents,
-    all_feeds,
-    read_pages,
-)
+from civic_analytics.plans.layers import housing_silver, requests_silver
+from civic_analytics.sources.pages import accepted_documents, all_feeds, read_pages
 from civic_analytics.sources.pages import validate_responses as classify
 from civic_analytics.sources.tables import publish, read_table, replace_table
 from civic_analytics.sources.workspace import fresh_dir, reused
 
-REQUEST_VERSION_COLUMNS = [
-    "request_id", "request_type", "subrequest_type", "status", "city", "address",
-    "council_district", "latitude", "longitude", "date_time_opened", "date_time_closed",
-    "first_seen_at", "last_seen_at", "versions",
-]
-
-
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a table in a fresh folder and return the stored table."""
     return publish(df, fresh_dir(spark, name))

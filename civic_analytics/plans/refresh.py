@@ -20,7 +20,6 @@ from civic_analytics.plans import marts
 from civic_analytics.plans import quality as qa
 from civic_analytics.plans.silver import silver_housing, silver_requests
 from civic_analytics.sources.pages import (
-    FEED_TABLES,
     accepted_documents,
     classify_responses,
     distinct_pages,
@@ -189,7 +188,6 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, warehouse: str, landing
 
 
 __all__ = [
-    "FEED_TABLES",
     "daily_refresh",
     "incremental_counts",
     "incremental_load",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civic_analytics.functions.text import matches_category, non_blank, normalize_key
-from civic_analytics.plans.current import current_requests_from_state, merge_states, request_state
+from civic_analytics.plans.current import current_requests_from_state, request_state
 from civic_analytics.plans.refresh import run_timestamp, upsert_current_requests
 from civic_analytics.plans.silver import silver_requests
 from civic_analytics.sources.pages import (
@@ -239,7 +239,6 @@ def stream_hourly_fetch_window(spark: SparkSession, sources: dict[str, str], sto
 
 __all__ = [
     "hourly_fetch_window",
-    "merge_states",
     "page_stream",
     "stream_city_request_counts",
     "stream_current_requests",
