@@ -28,9 +28,10 @@ PAGE_COLUMNS = ["page_id", "url", "page_no", "fetched_at", "status_code", "body"
 OUTCOMES = ["missing_url", "http_error", "invalid_json", "api_error", "ok"]
 EXCERPT_CHARS = 300
 
-# Repeated page ids are broadcast to the page scan only up to this many;
-# beyond it the copies are removed with a shuffle of the repeated pages.
-REPEATED_BROADCAST_LIMIT = 2_000_000
+# Key sets (repeated page ids, a batch's page ids, ledger hits) are fetched and
+# broadcast only up to this many keys (8 bytes each); beyond it shuffle joins
+# take over.
+REPEATED_BROADCAST_LIMIT = 500_000
 
 
 def read_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -85,15 +86,23 @@ def exclude_keys(rows: DataFrame, done: DataFrame | None, key: str = "page_id",
                  limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
     """Rows whose ``key`` is not in ``done`` (a ledger of processed keys).
 
-    The ledger can be far larger than a batch, and the batch rows may carry
-    page bodies. Only keys meet first: the ledger entries that occur in the
-    batch are found with a join of key columns alone. When those hits are
-    few (at most ``limit``) they are broadcast and the rows are filtered
-    where they lie; otherwise the rows are anti-joined with a shuffle.
+    The ledger grows with every batch and the rows may carry page bodies, so
+    only keys meet. A batch with at most ``limit`` distinct keys broadcasts
+    them into a scan of the ledger's key column (no shuffle of the ledger);
+    the hits found there are at most as many and are broadcast back to drop
+    rows where they lie. Larger batches join key columns with a shuffle, and
+    only when the hits are many do the rows themselves shuffle.
     """
     if done is None:
         return rows
-    hits = done.select(key).join(rows.select(key).distinct(), key, "left_semi").distinct()
+    batch_keys = rows.select(key).distinct()
+    small_batch = _bounded_keys(batch_keys, key, limit)
+    if small_batch is not None:
+        if small_batch.isEmpty():
+            return rows
+        hits = done.select(key).join(F.broadcast(small_batch), key, "left_semi").distinct()
+    else:
+        hits = done.select(key).join(batch_keys, key, "left_semi").distinct()
     small = _bounded_keys(hits, key, limit)
     if small is None:
         return rows.join(hits, key, "left_anti")
@@ -102,7 +111,7 @@ def exclude_keys(rows: DataFrame, done: DataFrame | None, key: str = "page_id",
     return rows.join(F.broadcast(small), key, "left_anti")
 
 
-def distinct_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
+def distinct_pages(pages: DataFrame, key: str = "page_id", limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
     """One row per page id; copies of a fetch are identical rows.
 
     Only the key column is aggregated to find ids that occur more than once
@@ -115,7 +124,7 @@ def distinct_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
     repeated = (
         pages.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(key)
     )
-    small = _bounded_keys(repeated, key, REPEATED_BROADCAST_LIMIT)
+    small = _bounded_keys(repeated, key, limit)
     if small is not None and small.isEmpty():
         return pages
     side = repeated if small is None else F.broadcast(small)
