@@ -29,6 +29,7 @@ from civic_analytics.sources.pages import (
 from civic_analytics.sources.snapshots import land_snapshots, load_raw_snapshots
 from civic_analytics.sources.tables import (
     AppendOnlyTable,
+    BucketedState,
     VersionedTable,
     read_table,
     replace_table,
@@ -52,41 +53,81 @@ def run_timestamp() -> Column:
 # ---- current-state upserts -----------------------------------------------------
 
 
-def _upsert(spark: SparkSession, versions: DataFrame, path: str, key: str, state_of, merge) -> VersionedTable:
-    table = VersionedTable(spark, path)
-    seen = table.read("pages")
-    # three parts are written from the batch: parse its pages once
-    batch = exclude_keys(reused(versions), seen)
-    keyed, unkeyed = batch.where(F.col(key).isNotNull()), batch.where(F.col(key).isNull())
-    new_state = state_of(keyed)
-    old_state = table.read("state")
-    state = new_state if old_state is None else merge(old_state, new_state, key)
-    pages = batch.select("page_id").distinct()
-    old_unkeyed = table.read("unkeyed")
-    if seen is not None:
-        pages = pages.unionByName(seen)
-    if old_unkeyed is not None:
-        unkeyed = unkeyed.unionByName(old_unkeyed)
-    table.commit({"state": state, "unkeyed": unkeyed, "pages": pages})
+STATE_KIND, PAGE_KIND = "state", "page"
+
+
+def _upsert(spark: SparkSession, versions: DataFrame, path: str, key: str, state_of, merge) -> BucketedState:
+    """Merge a batch of versions into the bucketed state at ``path``.
+
+    Only keyed rows enter the state; rows with a NULL key are set aside in
+    an append-only table with their own page ledger. Pages already in a
+    bucket's ledger are skipped there, so a replayed batch adds nothing.
+    """
+    table = BucketedState(spark, f"{path}/state")
+    # several outputs are written from the batch: parse its pages once
+    batch = reused(versions.withColumn("bucket", table.bucket_of(F.col(key))))
+    keyed = batch.where(F.col(key).isNotNull())
+
+    unkeyed_store = AppendOnlyTable(spark, f"{path}/unkeyed")
+    unkeyed = exclude_keys(batch.where(F.col(key).isNull()).drop("bucket"), unkeyed_store.read("pages"))
+    if not unkeyed.isEmpty():
+        unkeyed_store.append({"rows": unkeyed, "pages": unkeyed.select("page_id").distinct()})
+
+    # at most one row per bucket: broadcast, and the scans below read only
+    # the touched bucket folders (dynamic partition pruning)
+    touched = keyed.select("bucket").distinct()
+    existing = table.read_all()
+    if existing is not None:
+        old = existing.join(F.broadcast(touched), "bucket", "left_semi")
+        seen = old.where(F.col("kind") == PAGE_KIND).select("bucket", "page_id")
+        keyed = keyed.join(seen, ["bucket", "page_id"], "left_anti")
+    fresh_state = state_of(keyed).withColumn("bucket", table.bucket_of(F.col(key)))
+    if existing is not None:
+        old_state = old.where(F.col("kind") == STATE_KIND).select(*fresh_state.columns)
+        old_pages = old.where(F.col("kind") == PAGE_KIND).select("bucket", "page_id")
+        state = merge(old_state.drop("bucket"), fresh_state.drop("bucket"), key).withColumn(
+            "bucket", table.bucket_of(F.col(key)))
+        pages = old_pages.unionByName(keyed.select("bucket", "page_id")).distinct()
+    else:
+        state, pages = fresh_state, keyed.select("bucket", "page_id").distinct()
+    rows = state.withColumn("kind", F.lit(STATE_KIND)).withColumn("page_id", F.lit(None).cast("long")).unionByName(
+        pages.withColumn("kind", F.lit(PAGE_KIND)), allowMissingColumns=True)
+    # the rows read the buckets they replace: materialize them first
+    table.write_buckets(reused(rows))
     return table
 
 
+def read_state(spark: SparkSession, path: str, empty_state: DataFrame) -> DataFrame:
+    """The state rows stored at ``path`` (``empty_state`` gives the schema when none are)."""
+    stored = BucketedState(spark, f"{path}/state").read_all()
+    if stored is None:
+        return empty_state
+    return stored.where(F.col("kind") == STATE_KIND).select(*empty_state.columns)
+
+
+def read_current_requests(spark: SparkSession, path: str, versions_schema) -> DataFrame:
+    """The stored current-requests table."""
+    empty = cur.request_state(spark.createDataFrame([], versions_schema))
+    return cur.current_requests_from_state(read_state(spark, path, empty))
+
+
 def upsert_current_requests(spark: SparkSession, versions: DataFrame, path: str) -> DataFrame:
     """Merge a batch of request versions into the stored current-requests table.
 
     ``versions`` are silver rows with ``page_id, position, fetched_at``.
-    Pages already merged are skipped, rows with a NULL id are set aside in
-    the ``unkeyed`` part, and the merge is order-free, so any batching of
-    the same pages ends in the same table.
+    Pages already merged are skipped, rows with a NULL id are set aside, and
+    the merge is order-free, so any batching of the same pages ends in the
+    same table. Only the hash buckets a batch touches are rewritten.
     """
-    table = _upsert(spark, versions, path, "request_id", cur.request_state, cur.merge_states)
-    return cur.current_requests_from_state(table.read("state"))
+    _upsert(spark, versions, path, "request_id", cur.request_state, cur.merge_states)
+    return read_current_requests(spark, path, versions.schema)
 
 
 def upsert_current_parcels(spark: SparkSession, versions: DataFrame, path: str) -> DataFrame:
     """Merge a batch of parcel versions into the stored current-parcels table."""
-    table = _upsert(spark, versions, path, "parcel_id", cur.parcel_state, cur.merge_states)
-    return cur.current_parcels_from_state(table.read("state"))
+    _upsert(spark, versions, path, "parcel_id", cur.parcel_state, cur.merge_states)
+    empty = cur.parcel_state(spark.createDataFrame([], versions.schema))
+    return cur.current_parcels_from_state(read_state(spark, path, empty))
 
 
 # ---- incremental load ----------------------------------------------------------
@@ -191,6 +232,7 @@ __all__ = [
     "daily_refresh",
     "incremental_counts",
     "incremental_load",
+    "read_current_requests",
     "upsert_current_parcels",
     "upsert_current_requests",
 ]

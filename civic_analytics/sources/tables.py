@@ -153,3 +153,38 @@ class AppendOnlyTable(_Parts):
 
     def append(self, parts: dict[str, DataFrame]) -> int:
         return self._write(self._next(), parts)
+
+
+class BucketedState:
+    """Keyed merge state kept in hash buckets ``<path>/bucket=<b>``.
+
+    Each bucket folder holds the state rows of its keys and the ledger of
+    page ids already merged into them (``kind`` tells them apart), so a
+    bucket's rows and ledger are always replaced together. A merge writes
+    only the buckets its batch touches, with dynamic partition overwrite:
+    the cost of a batch follows the batch, not the whole state. A stop
+    before the write commits leaves every bucket as it was; a stop during
+    the commit leaves each bucket either old or new, and a rerun skips the
+    pages a bucket's ledger already holds.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.buckets = buckets
+
+    def bucket_of(self, key):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return any(name.startswith("bucket=") for name in list_children(self.spark, self.path))
+
+    def read_all(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.path) if self.exists() else None
+
+    def write_buckets(self, rows: DataFrame) -> None:
+        """Replace exactly the buckets present in ``rows``."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path))

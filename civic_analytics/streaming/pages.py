@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civic_analytics.functions.text import matches_category, non_blank, normalize_key
-from civic_analytics.plans.current import current_requests_from_state, request_state
-from civic_analytics.plans.refresh import run_timestamp, upsert_current_requests
+from civic_analytics.plans.refresh import read_current_requests, run_timestamp, upsert_current_requests
 from civic_analytics.plans.silver import silver_requests
 from civic_analytics.sources.pages import (
     accepted_documents,
@@ -143,9 +142,7 @@ def current_requests_sink(store_path: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = VersionedTable(spark, store_path)
-        fresh = _new_pages(batch, table.read("pages"))
-        versions = silver_requests(accepted_documents(fresh), keep_versions=True)
+        versions = silver_requests(accepted_documents(distinct_pages(batch)), keep_versions=True)
         upsert_current_requests(spark, versions, store_path)
 
     return handle
@@ -156,11 +153,7 @@ def stream_current_requests(spark: SparkSession, source: str, store_path: str, c
     """Maintain the current-requests table from the page stream."""
     _run(page_stream(spark, source, "service_requests", files_per_batch), checkpoint,
          current_requests_sink(store_path))
-    state = VersionedTable(spark, store_path).read("state")
-    if state is None:
-        return current_requests_from_state(request_state(
-            spark.createDataFrame([], silver_requests_schema_with_versions(spark))))
-    return current_requests_from_state(state)
+    return read_current_requests(spark, store_path, silver_requests_schema_with_versions(spark))
 
 
 def silver_requests_schema_with_versions(spark: SparkSession) -> T.StructType:

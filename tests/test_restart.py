@@ -113,3 +113,26 @@ def test_hourly_window_counts_every_page_once(spark, data_root):
         F.sum(F.when(F.col("outcome") == "ok", payload_record_count("document")).otherwise(0)),
     ).first()
     assert tuple(totals) == tuple(expected)
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    versions = requests_silver(spark, data_dir, keep_versions=True)
+    path = tempfile.mkdtemp(prefix="current-")
+    last_page = versions.agg(F.max("page_id")).first()[0]
+    upsert_current_requests(spark, versions.where(F.col("page_id") != last_page), path)
+
+    def stamps():
+        root = os.path.join(path, "state")
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("bucket=")}
+
+    before = stamps()
+    small = versions.where((F.col("page_id") == last_page) & F.col("request_id").isNotNull()).limit(3)
+    touched = small.select("request_id").count()
+    merged = upsert_current_requests(spark, small, path)
+    after = stamps()
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert 0 < len(changed) <= touched < len(after)
+    expected = cur.current_requests(versions.where(F.col("page_id") != last_page).unionByName(small))
+    cols = ["request_id", "status", "first_seen_at", "last_seen_at", "versions"]
+    assert _multiset(merged, cols) == _multiset(expected, cols)
