@@ -1,7 +1,7 @@
 """Learned models and clusters over the current-state tables (Spark MLlib).
 
 Each job trains on a seeded random split and reports held-out quality next
-to a naive baseline, so a reader can judge whether the model earns its keep.
+to a naive baseline, so a reader can see whether the model earns its keep.
 Training runs distributed: feature pipelines and estimators are MLlib stages.
 """
 
