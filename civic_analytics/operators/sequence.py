@@ -148,3 +148,140 @@ def sequence_scan(df: DataFrame, keys: list[str], order: list[str], lag: list[st
         )
     drop = [c for c in out.columns if c.startswith("_seq_") or c.startswith("_carry_")]
     return out.drop(*drop)
+
+
+def _segment_scan(keys, col, gap_seconds):
+    """Per partition: boundary flags (value change or gap) and segment numbers within keys."""
+
+    def boundary(prev, cur):
+        if gap_seconds is None:
+            both_null = prev.isna() & cur.isna()
+            return ~(both_null | (prev == cur))
+        return (cur - prev).dt.total_seconds() > gap_seconds
+
+    def scan(batches):
+        carried = None  # last input row of the previous batch of this partition
+        carried_seg = 0
+        head_open = True
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            has_prev = carried is not None
+            ext = pd.concat([carried, pdf], ignore_index=True) if has_prev else pdf
+            same = pd.Series(True, index=ext.index)
+            for k in keys:
+                same &= ext[k].eq(ext[k].shift(1))
+            same.iloc[0] = False
+            flag = (~same) | (same & boundary(ext[col].shift(1), ext[col]).fillna(False).astype(bool))
+            counts = flag.astype("int64")
+            if has_prev:
+                counts.iloc[0] = carried_seg
+            seg = counts.groupby((~same).cumsum()).cumsum()
+            off = 1 if has_prev else 0
+            out = pdf.copy()
+            out["_seq_same"] = same.iloc[off:].to_numpy()
+            out["_seq_flag"] = flag.iloc[off:].to_numpy()
+            out["_seq_run"] = seg.iloc[off:].to_numpy()
+            first = np.zeros(len(pdf), dtype=bool)
+            if not has_prev:
+                first[0] = True
+            out["_seq_first"] = first
+            change = (~out["_seq_same"].to_numpy()) & ~first
+            if head_open:
+                head = np.cumsum(change) == 0
+                head_open = not change.any()
+            else:
+                head = np.zeros(len(pdf), dtype=bool)
+            out["_seq_head"] = head
+            carried = pdf.iloc[[-1]]
+            carried_seg = int(out["_seq_run"].iloc[-1])
+            yield out
+
+    return scan
+
+
+def sequence_segments(df: DataFrame, keys: list[str], order: list[str], col: str,
+                      gap_seconds: float | None = None, partitions: int | None = None) -> DataFrame:
+    """Number the segments of each key's ordered rows in one balanced pass.
+
+    A segment starts at the first row of a key and wherever ``col`` differs
+    from the previous row's (NULL equal to NULL), or, with ``gap_seconds``,
+    wherever ``col`` (a TIMESTAMP_NTZ) is more than that many seconds after
+    the previous row's. Adds ``is_boundary`` (the row starts a segment) and
+    ``segment`` (1, 2, ... within the key). Rows are range-partitioned on
+    ``(key, order)`` as in ``sequence_scan``; rows at the head of a partition
+    are corrected from a per-partition summary. ``order`` must be total.
+    """
+    from civic_analytics.functions.values import elapsed_seconds
+
+    spark = df.sparkSession
+    n = partitions or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    sorted_rows = (
+        df.repartitionByRange(n, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn(_PART, F.spark_partition_id())
+    )
+    extra = [
+        T.StructField("_seq_same", T.BooleanType()),
+        T.StructField("_seq_flag", T.BooleanType()),
+        T.StructField("_seq_run", T.LongType()),
+        T.StructField("_seq_first", T.BooleanType()),
+        T.StructField("_seq_head", T.BooleanType()),
+    ]
+    schema = T.StructType(list(sorted_rows.schema.fields) + extra)
+    work_root(spark)
+    local = sorted_rows.mapInPandas(_segment_scan(keys, col, gap_seconds), schema).checkpoint(eager=True)
+
+    def changed(prev, cur):
+        if gap_seconds is None:
+            return ~cur.eqNullSafe(prev)
+        return F.coalesce(elapsed_seconds(prev, cur) > F.lit(float(gap_seconds)), F.lit(False))
+
+    # One row per non-empty partition: its first and last rows. Each
+    # partition counted its first row as a segment start; when that row in
+    # fact continues the previous partition's segment, the counts it passes
+    # on are one too high.
+    ordered = F.struct(*[F.col(c) for c in [*keys, *order]])
+    edge_cols = [*keys, col]
+    parts = local.groupBy(_PART).agg(
+        F.min_by(F.struct(*[F.col(c) for c in edge_cols]), ordered).alias("f"),
+        F.max_by(F.struct(*[F.col(c) for c in [*edge_cols, "_seq_run"]]), ordered).alias("t"),
+    ).select(
+        _PART,
+        *[F.col(f"f.{c}").alias(f"_first_{c}") for c in edge_cols],
+        *[F.col(f"t.{c}").alias(f"_tail_{c}") for c in [*edge_cols, "_seq_run"]],
+    )
+    by_part = Window.orderBy(_PART)
+    for c in edge_cols:
+        parts = parts.withColumn(f"_carry_{c}", F.lag(f"_tail_{c}").over(by_part))
+    cont = F.lit(True)
+    for k in keys:
+        cont = cont & F.col(f"_first_{k}").eqNullSafe(F.col(f"_carry_{k}"))
+    single_key = F.lit(True)
+    for k in keys:
+        single_key = single_key & F.col(f"_first_{k}").eqNullSafe(F.col(f"_tail_{k}"))
+    parts = parts.withColumn("_cont", cont).withColumn(
+        "_first_true", changed(F.col(f"_carry_{col}"), F.col(f"_first_{col}")))
+    overcount = F.when(F.col("_cont") & ~F.col("_first_true") & single_key, F.lit(1)).otherwise(F.lit(0))
+    same_key = Window.partitionBy(*[f"_tail_{k}" for k in keys]).orderBy(_PART)
+    parts = parts.withColumn(
+        "_cum", F.sum(F.col("_tail__seq_run") - overcount).over(same_key.rowsBetween(Window.unboundedPreceding, 0)))
+    carry = parts.select(
+        _PART, *[f"_carry_{k}" for k in keys], "_first_true",
+        F.lag("_cum").over(by_part).alias("_carry_run"),
+    )
+
+    joined = local.join(F.broadcast(carry), _PART, "left")
+    continues = F.col("_seq_head")
+    for k in keys:
+        continues = continues & F.col(k).eqNullSafe(F.col(f"_carry_{k}"))
+    adjust = F.coalesce(F.col("_carry_run"), F.lit(0)) - F.when(F.col("_first_true"), F.lit(0)).otherwise(F.lit(1))
+    out = joined.withColumn(
+        "is_boundary",
+        F.when(F.col("_seq_first") & continues, F.col("_first_true")).otherwise(F.col("_seq_flag")),
+    ).withColumn("segment", F.col("_seq_run") + F.when(continues, adjust).otherwise(F.lit(0)))
+    drop = [c for c in out.columns if c.startswith("_seq_") or c.startswith("_carry_") or c == "_first_true"]
+    return out.drop(*drop)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import is_blank, matches_category, non_blank, normalize_key, trim_spaces
 from civic_analytics.functions.values import elapsed_seconds
-from civic_analytics.operators.sequence import sequence_scan
+from civic_analytics.operators.sequence import sequence_segments
 from civic_analytics.plans.marts import city_operations_summary
 from civic_analytics.plans.silver import HOUSING_COLUMNS, REQUEST_COLUMNS
 
@@ -88,18 +88,14 @@ def request_status_history(silver_with_versions: DataFrame) -> DataFrame:
     """The first version of each request and every version whose status changed.
 
     Status compares exactly, NULL equal to NULL. ``step`` numbers the emitted
-    rows 1, 2, ... within a request. Both walks are ``sequence_scan``s, so a
-    request with a huge number of versions is split across tasks.
+    rows 1, 2, ... within a request. One ``sequence_segments`` pass finds the
+    changes and numbers them, so a request with a huge number of versions is
+    split across tasks.
     """
     versions = request_versions(silver_with_versions).select("request_id", "status", *ORDER)
-    walked = sequence_scan(versions, ["request_id"], ORDER, lag=["status"])
-    emitted = walked.where(F.col("is_first") | ~F.col("status").eqNullSafe(F.col("prev_status")))
-    numbered = sequence_scan(
-        emitted.select("request_id", "status", *ORDER).withColumn("_emit", F.lit(True)),
-        ["request_id"], ORDER, running="_emit",
-    )
-    return numbered.select(
-        "request_id", F.col("running_count").cast("int").alias("step"), "status",
+    segments = sequence_segments(versions, ["request_id"], ORDER, "status")
+    return segments.where(F.col("is_boundary")).select(
+        "request_id", F.col("segment").cast("int").alias("step"), "status",
         F.col("fetched_at").alias("seen_at"),
     )
 
@@ -260,8 +256,8 @@ def near_duplicate_requests(requests_now: DataFrame, window_hours: int = 24) ->
     times are at most ``window_hours`` apart; groups are the connected
     components. On a line that is a gap rule: walking openings in time order,
     a new group starts where the gap to the previous opening exceeds the
-    window. Both walks are ``sequence_scan``s, so a hot address is split
-    across tasks; no pairs are ever emitted.
+    window. One ``sequence_segments`` pass numbers the groups, so a hot
+    address is split across tasks; no pairs are ever emitted.
     """
     rows = requests_now.where(
         non_blank("address", "request_type") & F.col("date_time_opened").isNotNull()
@@ -272,13 +268,8 @@ def near_duplicate_requests(requests_now: DataFrame, window_hours: int = 24) ->
         F.col("date_time_opened").alias("_opened"),
     )
     keys, order = ["_addr", "_type"], ["_opened", "request_id"]
-    walked = sequence_scan(rows, keys, order, lag=["_opened"])
-    gap = elapsed_seconds("prev__opened", "_opened")
-    starts = walked.withColumn(
-        "_start", F.col("is_first") | (gap > F.lit(window_hours * 3600.0))
-    ).select("request_id", *keys, *order[:1], "_start")
-    numbered = sequence_scan(starts, keys, order, running="_start")
-    members = numbered.select("request_id", *keys, F.col("running_count").alias("_group"))
+    segments = sequence_segments(rows, keys, order, "_opened", gap_seconds=window_hours * 3600.0)
+    members = segments.select("request_id", *keys, F.col("segment").alias("_group"))
     groups = members.groupBy(*keys, "_group").agg(
         F.min("request_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")
     ).where(F.col("group_size") >= 2)
