@@ -92,8 +92,8 @@ def _upsert(spark: SparkSession, versions: DataFrame, path: str, key: str, state
         state, pages = fresh_state, keyed.select("bucket", "page_id").distinct()
     rows = state.withColumn("kind", F.lit(STATE_KIND)).withColumn("page_id", F.lit(None).cast("long")).unionByName(
         pages.withColumn("kind", F.lit(PAGE_KIND)), allowMissingColumns=True)
-    # the rows read the buckets they replace: materialize them first
-    table.write_buckets(reused(rows))
+    # rows that read the buckets they replace are materialized first
+    table.write_buckets(rows if existing is None else reused(rows))
     return table
 
 

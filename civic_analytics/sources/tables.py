@@ -185,6 +185,6 @@ class BucketedState:
         return self.spark.read.parquet(self.path) if self.exists() else None
 
     def write_buckets(self, rows: DataFrame) -> None:
-        """Replace exactly the buckets present in ``rows``."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        """Replace exactly the buckets present in ``rows``, one writer per bucket."""
+        (rows.repartition(self.buckets, "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
