@@ -24,6 +24,7 @@ from civic_analytics.sources.pages import validate_responses as classify
 from civic_analytics.sources.tables import publish, read_table, replace_table
 from civic_analytics.sources.workspace import fresh_dir, reused
 
+
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a table in a fresh folder and return the stored table."""
     return publish(df, fresh_dir(spark, name))
@@ -129,54 +130,67 @@ def city_operations_summary(spark, data_dir):
 
 
 def city_ranking(spark, data_dir):
+    """Every city of the operations summary with its rank by service requests (ties by city)."""
     return dash.city_ranking(_mart(spark, data_dir, "city_operations_summary"))
 
 
 def city_options(spark, data_dir):
+    """The city picker: 'ALL CITIES' at position 0, then every city in ranking order."""
     return dash.city_options(_mart(spark, data_dir, "city_operations_summary"))
 
 
 def kpis_all_cities(spark, data_dir):
+    """One row of headline figures over all cities: three totals and the mean of city averages."""
     return dash.kpis_all_cities(_mart(spark, data_dir, "city_operations_summary"))
 
 
 def kpis_for_city(spark, data_dir, city: str = dash.DEFAULT_CITY):
+    """The headline figures of one city, or zeros when the city is unknown."""
     return dash.kpis_for_city(_mart(spark, data_dir, "city_operations_summary"), city)
 
 
 def kpi_labels(spark, data_dir):
+    """The all-cities headline figures formatted as display labels."""
     return dash.kpi_labels(kpis_all_cities(spark, data_dir))
 
 
 def top_request_types(spark, data_dir):
+    """The seven request types with the most requests."""
     return dash.top_request_types(_mart(spark, data_dir, "requests_by_type"))
 
 
 def top_cities_by_appraisal(spark, data_dir):
+    """The seven cities with the highest average appraisal (NULL averages first)."""
     return dash.top_cities_by_appraisal(_mart(spark, data_dir, "housing_by_city"))
 
 
 def top_land_uses(spark, data_dir):
+    """The seven land uses with the most parcels."""
     return dash.top_land_uses(_mart(spark, data_dir, "housing_by_land_use"))
 
 
 def top_cities_by_requests(spark, data_dir):
+    """The ten cities with the most service requests."""
     return dash.top_cities_by_requests(_mart(spark, data_dir, "city_operations_summary"))
 
 
 def city_top_request_types(spark, data_dir, city: str = dash.DEFAULT_CITY):
+    """The seven request types with the most requests in one city."""
     return dash.city_top_request_types(_mart(spark, data_dir, "requests_by_city_type"), city)
 
 
 def city_appraisal(spark, data_dir, city: str = dash.DEFAULT_CITY):
+    """The average appraisal of one city, or no row."""
     return dash.city_appraisal(_mart(spark, data_dir, "housing_by_city"), city)
 
 
 def city_top_land_uses(spark, data_dir, city: str = dash.DEFAULT_CITY):
+    """The seven land uses with the most parcels in one city."""
     return dash.city_top_land_uses(_mart(spark, data_dir, "housing_by_city_land_use"), city)
 
 
 def city_request_total(spark, data_dir, city: str = dash.DEFAULT_CITY):
+    """The service-request total of one city, or no row."""
     return dash.city_request_total(_mart(spark, data_dir, "city_operations_summary"), city)
 
 
@@ -195,15 +209,18 @@ def validate_responses(spark, data_dir):
 
 
 def payload_record_count(spark, data_dir):
+    """Records in each accepted page, as counted after a good fetch."""
     return ing.payload_record_counts(accepted_documents(all_feeds(spark, data_dir)))
 
 
 def endpoint_status(spark, data_dir):
+    """Per configured feed: fetchable, pages fetched and accepted, last good fetch."""
     endpoints = read_pages(spark, data_dir, "feed_endpoints")
     return ing.endpoint_status(endpoints, all_feeds(spark, data_dir))
 
 
 def fetch_health_daily(spark, data_dir):
+    """Per feed, fetch day and outcome: attempts and body bytes."""
     return ing.fetch_health_daily(all_feeds(spark, data_dir))
 
 
@@ -211,6 +228,7 @@ def fetch_health_daily(spark, data_dir):
 
 
 def not_null_tests(spark, data_dir):
+    """The ten declared not-null tests on silver and gold, with failure counts."""
     r, h = reused(requests_silver(spark, data_dir)), housing_silver(spark, data_dir)
     tables = {
         "silver_requests": r,
@@ -222,14 +240,17 @@ def not_null_tests(spark, data_dir):
 
 
 def check_unique_request_id(spark, data_dir):
+    """Request ids that occur in more than one silver row."""
     return qa.check_unique(requests_silver(spark, data_dir), "request_id")
 
 
 def check_accepted_status(spark, data_dir):
+    """Status values outside the accepted list, with their row counts."""
     return qa.check_accepted_values(requests_silver(spark, data_dir), "status")
 
 
 def table_counts(spark, data_dir):
+    """Row counts of the raw, bronze and silver tables."""
     docs = reused(accepted_documents(all_feeds(spark, data_dir)))
     raw = {
         "raw_requests": docs.where(F.col("dataset") == "service_requests"),
@@ -245,33 +266,40 @@ def table_counts(spark, data_dir):
 
 
 def sample_attributes(spark, data_dir):
+    """One attributes object per feed, to discover field names."""
     return qa.sample_attributes(qa.feed_records(accepted_documents(all_feeds(spark, data_dir))))
 
 
 def attribute_key_profile(spark, data_dir):
+    """Attribute keys per feed and fetch day, with records and non-null counts."""
     return qa.attribute_key_profile(qa.feed_records(accepted_documents(all_feeds(spark, data_dir))))
 
 
 def city_name_variants(spark, data_dir):
+    """Raw city spellings of both feeds and the normalised keys they map to."""
     docs = accepted_documents(all_feeds(spark, data_dir, ["service_requests", "property_parcels"]))
     return qa.city_name_variants(qa.feed_records(docs))
 
 
 def preview_silver(spark, data_dir):
+    """Up to ten rows of each silver table with their main columns."""
     r, h = _silver(spark, data_dir)
     return qa.preview_silver(r, h)
 
 
 def preview_gold(spark, data_dir):
+    """The leading cities of the summary and a few rows of two marts."""
     r, h = reused(requests_silver(spark, data_dir)), reused(housing_silver(spark, data_dir))
     return qa.preview_gold(marts.city_operations_summary(r, h), marts.requests_by_type(r), marts.housing_by_city(h))
 
 
 def requests_without_city(spark, data_dir):
+    """Requests per type whose city is blank: the gap between type and city totals."""
     return cur.requests_without_city(requests_silver(spark, data_dir))
 
 
 def requests_by_council_district(spark, data_dir):
+    """Requests and violations per council district."""
     return cur.requests_by_council_district(requests_silver(spark, data_dir))
 
 
@@ -309,22 +337,27 @@ def _parcels_now(spark, data_dir):
 
 
 def distinct_request_records(spark, data_dir):
+    """Distinct silver request records with the number of copies of each."""
     return cur.distinct_request_records(requests_silver(spark, data_dir))
 
 
 def request_status_history(spark, data_dir):
+    """Each request's first status and every later status change."""
     return cur.request_status_history(_request_versions(spark, data_dir))
 
 
 def daily_request_changes(spark, data_dir):
+    """Per fetch day: requests first seen, status changes, requests last seen."""
     return cur.daily_request_changes(reused(_request_versions(spark, data_dir)))
 
 
 def city_operations_summary_current(spark, data_dir):
+    """The operations summary counted once per current request and parcel."""
     return cur.city_operations_summary_current(_requests_now(spark, data_dir), _parcels_now(spark, data_dir))
 
 
 def open_backlog_by_city(spark, data_dir):
+    """Open current requests per city and the oldest opening."""
     return cur.open_backlog_by_city(_requests_now(spark, data_dir))
 
 
@@ -334,22 +367,27 @@ def request_backlog_aging(spark, data_dir):
 
 
 def requests_opened_daily(spark, data_dir):
+    """Current requests opened per day, per city and overall."""
     return cur.requests_opened_daily(_requests_now(spark, data_dir))
 
 
 def resolution_time_by_type(spark, data_dir):
+    """Hours from opening to closing per request type, with bad intervals counted."""
     return cur.resolution_time_by_type(_requests_now(spark, data_dir))
 
 
 def owner_portfolios(spark, data_dir):
+    """The twenty owners with the most current parcels and their total value."""
     return cur.owner_portfolios(_parcels_now(spark, data_dir))
 
 
 def parcel_value_changes(spark, data_dir):
+    """Parcels whose appraisal changed between snapshots, with when it first changed."""
     return cur.parcel_value_changes(_parcel_versions(spark, data_dir))
 
 
 def near_duplicate_requests(spark, data_dir):
+    """Groups of repeated reports: same address and type, opened within a day, chained."""
     return cur.near_duplicate_requests(_requests_now(spark, data_dir))
 
 
