@@ -49,14 +49,17 @@ def merge_states(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 
 
 def request_versions(silver_with_versions: DataFrame) -> DataFrame:
+    """Silver request rows that are versions: those with a request id."""
     return silver_with_versions.where(F.col("request_id").isNotNull())
 
 
 def request_state(silver_with_versions: DataFrame) -> DataFrame:
+    """Per-request merge state of a set of versions."""
     return _state(request_versions(silver_with_versions), "request_id", REQUEST_COLUMNS)
 
 
 def current_requests_from_state(state: DataFrame) -> DataFrame:
+    """The current-requests table from a merge state."""
     cols = [c for c in REQUEST_COLUMNS if c != "request_id"]
     return state.select(
         "request_id", *[F.col(f"latest.{c}").alias(c) for c in cols],
@@ -70,11 +73,13 @@ def current_requests(silver_with_versions: DataFrame) -> DataFrame:
 
 
 def parcel_state(silver_with_versions: DataFrame) -> DataFrame:
+    """Per-parcel merge state of the silver parcel rows with an id."""
     versions = silver_with_versions.where(F.col("parcel_id").isNotNull())
     return _state(versions, "parcel_id", HOUSING_COLUMNS)
 
 
 def current_parcels_from_state(state: DataFrame) -> DataFrame:
+    """The current-parcels table from a merge state."""
     cols = [c for c in HOUSING_COLUMNS if c != "parcel_id"]
     return state.select("parcel_id", *[F.col(f"latest.{c}").alias(c) for c in cols], "last_seen_at")
 

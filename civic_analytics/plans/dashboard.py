@@ -67,6 +67,7 @@ def kpi_labels(kpis: DataFrame) -> DataFrame:
 
 
 def top_request_types(by_type: DataFrame, k: int = 7) -> DataFrame:
+    """The ``k`` request types with the most requests, ties by type."""
     order = [F.col("total_requests").desc(), F.col("request_type").asc()]
     return top_k(by_type.select("request_type", "total_requests"), order, k)
 
@@ -78,16 +79,19 @@ def top_cities_by_appraisal(by_city: DataFrame, k: int = 7) -> DataFrame:
 
 
 def top_land_uses(by_land_use: DataFrame, k: int = 7) -> DataFrame:
+    """The ``k`` land uses with the most parcels, ties by land use."""
     order = [F.col("total_properties").desc(), F.col("land_use_description").asc()]
     return top_k(by_land_use.select("land_use_description", "total_properties"), order, k)
 
 
 def top_cities_by_requests(summary: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` cities with the most requests, ties by city."""
     order = [F.col("total_311_requests").desc(), F.col("city").asc()]
     return top_k(summary.select("city", "total_311_requests"), order, k)
 
 
 def city_top_request_types(by_city_type: DataFrame, city: str = DEFAULT_CITY, k: int = 7) -> DataFrame:
+    """The ``k`` request types with the most requests in one city."""
     chosen = where_equals(by_city_type, "city", city)
     summed = sum_by(chosen, ["request_type"], "total_requests")
     order = [F.col("total_requests").desc(), F.col("request_type").asc()]
@@ -95,12 +99,14 @@ def city_top_request_types(by_city_type: DataFrame, city: str = DEFAULT_CITY, k:
 
 
 def city_appraisal(by_city: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+    """One city's average appraisal, or no row."""
     return where_equals(by_city, "property_city", city).select(
         "property_city", "average_appraised_value"
     )
 
 
 def city_top_land_uses(by_city_land_use: DataFrame, city: str = DEFAULT_CITY, k: int = 7) -> DataFrame:
+    """The ``k`` land uses with the most parcels in one city."""
     chosen = where_equals(by_city_land_use, "property_city", city)
     summed = sum_by(chosen, ["land_use_description"], "total_properties")
     order = [F.col("total_properties").desc(), F.col("land_use_description").asc()]
@@ -108,4 +114,5 @@ def city_top_land_uses(by_city_land_use: DataFrame, city: str = DEFAULT_CITY, k:
 
 
 def city_request_total(summary: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
+    """One city's request total, or no row."""
     return where_equals(summary, "city", city).select("city", "total_311_requests")

@@ -9,10 +9,12 @@ from civic_analytics.sources.pages import accepted_documents, read_feed
 
 
 def request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted request pages with their parsed documents."""
     return accepted_documents(read_feed(spark, data_dir, "service_requests"))
 
 
 def parcel_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted parcel pages with their parsed documents."""
     return accepted_documents(read_feed(spark, data_dir, "property_parcels"))
 
 

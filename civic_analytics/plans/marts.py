@@ -30,29 +30,35 @@ GOLD_TABLES = [
 
 
 def requests_by_type(r: DataFrame) -> DataFrame:
+    """Requests per request type as stored (non-blank types)."""
     return count_by(r.where(non_blank("request_type")), ["request_type"], "total_requests")
 
 
 def requests_by_status(r: DataFrame) -> DataFrame:
+    """Requests per status as stored (non-blank statuses)."""
     return count_by(r.where(non_blank("status")), ["status"], "total_requests")
 
 
 def requests_by_city_type(r: DataFrame) -> DataFrame:
+    """Requests per city key and request type."""
     kept = r.where(non_blank("city", "request_type"))
     return count_by(kept, [normalize_key("city").alias("city"), "request_type"], "total_requests")
 
 
 def requests_by_city_status(r: DataFrame) -> DataFrame:
+    """Requests per city key and status."""
     kept = r.where(non_blank("city", "status"))
     return count_by(kept, [normalize_key("city").alias("city"), "status"], "total_requests")
 
 
 def violations_by_subrequest_type(r: DataFrame) -> DataFrame:
+    """Property-violation requests per subrequest type."""
     kept = r.where(matches_category("request_type") & non_blank("subrequest_type"))
     return count_by(kept, ["subrequest_type"], "total_requests")
 
 
 def housing_by_city(h: DataFrame) -> DataFrame:
+    """Parcels and mean appraisal per city key."""
     return (
         h.where(non_blank("property_city"))
         .groupBy(normalize_key("property_city").alias("property_city"))
@@ -64,6 +70,7 @@ def housing_by_city(h: DataFrame) -> DataFrame:
 
 
 def housing_by_land_use(h: DataFrame) -> DataFrame:
+    """Parcels and appraisal mean, minimum and maximum per land use."""
     return (
         h.where(non_blank("land_use_description"))
         .groupBy("land_use_description")
@@ -77,6 +84,7 @@ def housing_by_land_use(h: DataFrame) -> DataFrame:
 
 
 def housing_by_city_land_use(h: DataFrame) -> DataFrame:
+    """Parcels and mean appraisal per city key and land use."""
     return (
         h.where(non_blank("property_city", "land_use_description"))
         .groupBy(normalize_key("property_city").alias("property_city"), "land_use_description")

@@ -63,6 +63,7 @@ VERSION_COLUMNS = ["page_id", "position", "fetched_at"]
 
 
 def model_columns(model) -> list[str]:
+    """Output column names of a model, in order."""
     return [name for name, _, _ in model]
 
 

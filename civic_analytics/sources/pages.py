@@ -45,6 +45,7 @@ def read_feed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 
 def with_dataset(pages: DataFrame, dataset: str) -> DataFrame:
+    """The page columns with a literal ``dataset`` column in front."""
     return pages.select(F.lit(dataset).alias("dataset"), *PAGE_COLUMNS)
 
 

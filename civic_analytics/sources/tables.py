@@ -65,6 +65,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p, _ = _hadoop_fs(spark, path)
     return bool(fs.exists(p))
 

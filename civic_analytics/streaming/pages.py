@@ -157,6 +157,7 @@ def stream_current_requests(spark: SparkSession, source: str, store_path: str, c
 
 
 def silver_requests_schema_with_versions(spark: SparkSession) -> T.StructType:
+    """Schema of silver request rows with their version columns."""
     empty = spark.createDataFrame([], PAGE_SCHEMA).withColumn("dataset", F.lit("service_requests"))
     return silver_requests(accepted_documents(empty), keep_versions=True).schema
 
