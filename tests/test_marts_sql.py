@@ -31,7 +31,7 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
