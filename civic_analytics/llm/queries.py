@@ -7,10 +7,18 @@ short digests of what the operator produced.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import contamination, line_quality, url_rules
+from civic_analytics.llm import byte_pairs, contamination, line_quality, packed_ids, piece_counts, url_rules
+from civic_analytics.sources.workspace import fresh_dir
+
+#: The context length that token counts are compared with.
+CONTEXT_TOKENS = 4096
+#: The token written after each document in packed files.
+END_ID = 2
 
 #: The site rules: host, path and what to do with pages there.
 SITE_RULES = [
@@ -50,3 +58,41 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site rule and verdict for the URL of every page."""
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document under the piece vocabulary, and which exceed a model's context."""
+    counted = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        piece_counts.token_count(F.col("text"), _tokenizer("piece_bpe_32k.model")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def packed_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents to packed files and returns a digest of what they hold."""
+    manifest = packed_ids.write_packed(
+        _table(spark, data_dir, "documents"), fresh_dir(spark, "packed-ids"), _tokenizer("word_bpe_49k.json"), END_ID
+    )
+    return packed_ids.read_packed(manifest).select(
+        "doc_id", "start",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodes and decodes every document and returns digests of the ids and the decoded bytes."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    ids = _table(spark, data_dir, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), ranks).alias("ids"))
+    return ids.withColumn("decoded", byte_pairs.decoded(F.col("ids"), ranks)).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
