@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import byte_pairs, contamination, line_quality, packed_ids, piece_counts, url_rules
+from civic_analytics.llm import byte_pairs, contamination, line_quality, packed_ids, page_text, piece_counts, url_rules
 from civic_analytics.sources.workspace import fresh_dir
 
 #: The context length that token counts are compared with.
@@ -96,3 +96,9 @@ def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    extracted = page_text.extract_text(_table(spark, data_dir, "pages"), fresh_dir(spark, "parsed-pages"))
+    return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))
