@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import byte_pairs, contamination, line_quality, packed_ids, page_text, piece_counts, url_rules
+from civic_analytics.llm import byte_pairs, contamination, line_quality, packed_ids, page_text, piece_counts, repeated_spans, similar_texts, url_rules
 from civic_analytics.sources.workspace import fresh_dir
 
 #: The context length that token counts are compared with.
@@ -102,3 +102,15 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     extracted = page_text.extract_text(_table(spark, data_dir, "pages"), fresh_dir(spark, "parsed-pages"))
     return extracted.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document an earlier one already holds, and a digest of the others."""
+    left = repeated_spans.remove_repeats(_table(spark, data_dir, "documents"))
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), line_quality.SPACE), "")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies each document belongs to, and how many documents are similar to it."""
+    return similar_texts.group_similar(_table(spark, data_dir, "documents"))
