@@ -79,7 +79,7 @@ def _repeated_words(keys: Column, bits: Column) -> Column:
 def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the measures, the verdict ``kept`` and the cleaned text to every row of ``docs``.
 
-    New columns: ``cleaned`` (the text without failed lines), ``n_words``,
+    New columns: ``cleaned`` (the text without failed lines, unchanged if none failed), ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier
     one), ``n_repeat_words`` (words in windows of five found twice or more),
     ``base_failed`` (too short or too repetitive) and ``kept``. Columns of
@@ -94,6 +94,7 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         F.regexp_count(body, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         F.array_remove(F.split(body, SPACE), "").alias("_words"),
         F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)).alias("_lines"),
+        body.alias("_body"),
     )
     measured = split.select(
         *rest,
@@ -103,6 +104,8 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.char_length(F.array_join("_lines", "")).alias("_line_chars"),
         F.filter("_lines", lambda line: ~_line_fails(line)).alias("_good"),
+        F.size("_lines").alias("_n_lines"),
+        "_body",
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
     )
     windows = measured.withColumn("_windows", _windows(F.col("_hashes"))).drop("_hashes")
@@ -123,7 +126,7 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    cleaned = F.array_join("_good", "\n")
+    cleaned = F.when(F.size("_good") == F.col("_n_lines"), F.col("_body")).otherwise(F.array_join("_good", "\n"))
     lost = F.col("_line_chars") - F.char_length(F.array_join("_good", ""))
     return counted.select(
         *rest, cleaned.alias("cleaned"),

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import byte_pairs, contamination, line_quality, packed_ids, page_text, piece_counts, repeated_spans, similar_texts, url_rules
+from civic_analytics.llm import byte_pairs, contamination, line_quality, packed_ids, page_text, piece_counts, repeated_spans, similar_texts, text_scoring, url_rules
 from civic_analytics.sources.workspace import fresh_dir
 
 #: The context length that token counts are compared with.
@@ -106,7 +106,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document an earlier one already holds, and a digest of the others."""
-    left = repeated_spans.remove_repeats(_table(spark, data_dir, "documents"))
+    left = repeated_spans.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), line_quality.SPACE), "")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
 
@@ -114,3 +114,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies each document belongs to, and how many documents are similar to it."""
     return similar_texts.group_similar(_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a model of the training documents, beside plain word counts."""
+    return text_scoring.score_texts(_table(spark, data_dir, "documents"))

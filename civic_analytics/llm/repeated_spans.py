@@ -102,20 +102,23 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 ]
                 texts.append("\n".join(parts))
                 n_removed.append(count - int(kept.sum()))
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"], "text": pa.array(texts, pa.string()),
+        changed = {
+            "text": pa.array(texts, pa.string()),
             "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
-        })
+        }
+        rest = {name: batch[name] for name in batch.schema.names if name not in changed and name != "starts"}
+        yield pa.record_batch(rest | changed)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the remaining ``text``, ``n_words`` before and ``n_removed`` for every row of ``docs``.
+    """Every row of ``docs`` with its remaining ``text``, ``n_words`` before and ``n_removed``.
 
     Words are what stands between ASCII white space. Texts that lose nothing stay
     as they are, null ones included; elsewhere the remaining passages keep their
     white space and are joined by a line end. Windows are judged on the input, not
     on what is left. Rows that repeat an id are treated as copies of one document
-    and never as references for each other.
+    and never as references for each other. Columns named ``n_words``,
+    ``n_removed`` or ``starts`` in ``docs`` are replaced or dropped.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     runs = stored(texts.mapInArrow(_chosen_runs, "run long, doc_id long"), "text-runs")
@@ -133,6 +136,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         windows.join(earliest, "window").where(F.col("earliest") < F.col("doc_id"))
         .groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     )
-    return texts.join(repeated, "doc_id", "left").mapInArrow(
-        _without_repeats, "doc_id long, text string, n_words long, n_removed long"
-    )
+    whole = docs.drop("n_words", "n_removed", "starts").withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    # the schema lists columns in the order in which the function returns them
+    result = whole.drop("text").schema.add("text", "string").add("n_words", "long").add("n_removed", "long")
+    return whole.join(repeated, "doc_id", "left").mapInArrow(_without_repeats, result)
