@@ -128,9 +128,11 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     cleaned = F.when(F.size("_good") == F.col("_n_lines"), F.col("_body")).otherwise(F.array_join("_good", "\n"))
     lost = F.col("_line_chars") - F.char_length(F.array_join("_good", ""))
-    return counted.select(
+    judged = counted.select(
         *rest, cleaned.alias("cleaned"),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (lost <= MAX_LOST * F.col("_line_chars"))).alias("kept"),
     )
+    # behind a generator, a later filter on the verdict doesn't repeat all the work above
+    return judged.select(F.inline_outer(F.array(F.struct(*(F.col(f"`{c}`") for c in judged.columns)))))
