@@ -12,10 +12,6 @@ from civic_analytics.sources.pages import (
     spread_for_parsing,
 )
 
-# Endpoints are a configuration table; a prefix match against each page URL
-# is broadcast only while the table stays this small.
-ENDPOINT_BROADCAST_LIMIT = 10_000
-
 
 def fetch_health_daily(pages: DataFrame) -> DataFrame:
     """Per feed, fetch date and outcome: attempts and body bytes (NULL bodies count 0)."""
@@ -53,14 +49,9 @@ def endpoint_status(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
         (F.col("enabled") & F.col("url").isNotNull() & (F.col("url") != "")).alias("fetchable"),
         F.when(F.col("url") != "", F.col("url")).alias("base_url"),
     )
-    if endpoints.count() <= ENDPOINT_BROADCAST_LIMIT:
-        matched = per_url.join(F.broadcast(feeds.where(F.col("base_url").isNotNull())),
-                               F.col("url").startswith(F.col("base_url")))
-    else:
-        # equi-join on the URL without its query string
-        base = F.split(F.col("url"), r"\?").getItem(0)
-        matched = per_url.withColumn("_base", base).join(
-            feeds.where(F.col("base_url").isNotNull()), F.col("_base") == F.col("base_url"))
+    matched = per_url.join(
+        F.broadcast(feeds.where(F.col("base_url").isNotNull())), F.col("url").startswith(F.col("base_url"))
+    )
     stats = matched.groupBy("dataset").agg(
         F.sum("pages").alias("pages"), F.sum("accepted").alias("accepted"), F.max("last_ok_at").alias("last_ok_at")
     )

@@ -149,6 +149,10 @@ def parse_document(body: Column | str) -> Column:
     )
 
 
+#: Stands behind each body while it is parsed.
+END_MARKER = "~end~"
+
+
 def classify_responses(pages: DataFrame) -> DataFrame:
     """Add ``document`` (parsed body), ``outcome`` and ``excerpt``.
 
@@ -160,10 +164,12 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     # Parse each body once. The parse sits behind a one-row generator so the
     # optimizer cannot copy it into every filter and projection that reads
     # the document (which would parse a 100 KB body several times per row).
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    # A marker behind the body shows that it is one complete value and nothing follows.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARKER}"]')))
     parsed = pages.select("*", F.inline(F.array(F.struct(wrapped.alias("_wrapped")))))
     doc = F.when(
-        F.try_variant_get("_wrapped", "$[1]", "variant").isNull(),
+        (F.try_variant_get("_wrapped", "$[1]", "string") == END_MARKER)
+        & F.try_variant_get("_wrapped", "$[2]", "variant").isNull(),
         F.try_variant_get("_wrapped", "$[0]", "variant"),
     )
     with_doc = parsed.withColumn("document", doc).drop("_wrapped")

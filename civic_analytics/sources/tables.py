@@ -56,6 +56,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder on its file system."""
+    fs, p, _ = _hadoop_fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is absent)."""
     fs, p, _ = _hadoop_fs(spark, path)

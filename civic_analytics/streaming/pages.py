@@ -28,7 +28,7 @@ from civic_analytics.sources.pages import (
     exclude_keys,
     payload_record_count,
 )
-from civic_analytics.sources.tables import AppendOnlyTable, VersionedTable
+from civic_analytics.sources.tables import AppendOnlyTable, VersionedTable, is_folder
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -43,14 +43,15 @@ PAGE_SCHEMA = T.StructType([
 def page_stream(spark: SparkSession, source: str, dataset: str, files_per_batch: int | None = None) -> DataFrame:
     """Read page files as a stream, tagged by ``dataset``.
 
-    ``source`` is a folder of Parquet page files, or ``folder/name-glob`` to
-    take only matching files of a shared folder.
+    ``source`` is a folder of Parquet page files, whatever its name, one
+    Parquet file, or ``folder/name-glob`` to take only matching files of a
+    shared folder.
     """
     reader = spark.readStream.schema(PAGE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, _, pattern = source.rstrip("/").rpartition("/")
-    if pattern.endswith(".parquet") or "*" in pattern:
+    if "*" in pattern or not is_folder(spark, source):
         reader = reader.option("pathGlobFilter", pattern)
     else:
         folder = source
