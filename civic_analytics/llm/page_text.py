@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.llm.url_rules import host_of
+from civic_analytics.sources.workspace import reused
 
 #: A subtree on at least this many pages of a host belongs to the template ...
 TEMPLATE_PAGES = 3
 #: ... if it also recurs on this share of the host's pages.
 TEMPLATE_SHARE = 0.2
 
+#: Up to the templates of this many hosts are broadcast; more are joined by a shuffle.
+BROADCAST_HOSTS = 200_000
+
 #: Elements whose content is never main text.
 DROPPED = frozenset(
     "aside button canvas datalist dialog footer form head header iframe input menu nav noscript object option "
@@ -183,6 +187,9 @@ def extract_text(pages: DataFrame, folder: str) -> DataFrame:
         recurring.join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
         .groupBy("host").agg(F.collect_list("subtree").alias("template"))
     )
+    template = reused(template)
+    if template.count() <= BROADCAST_HOSTS:
+        template = F.broadcast(template)
     kept = F.filter(
         F.arrays_zip("texts", "around"),
         lambda block: ~F.coalesce(F.arrays_overlap(block.around, F.col("template")), F.lit(False)),
