@@ -3,7 +3,8 @@
 A text is the set of its runs of ``SHINGLE`` words; texts with equal sets are one
 from the start. Each set is split off along a path: at every node a token of the
 set is sampled, and the sets that share it stay together. A bucket that has
-become small is compared pair by pair; a large one is split again. A pair may
+become small is compared pair by pair; a large one is split again, and what is
+still large at the end of the path is compared in blocks. A pair may
 part on one path, so several independent runs are made, enough for
 ``RECALL`` of the pairs at the threshold itself and nearly all above it.
 
@@ -31,6 +32,10 @@ RECALL = 0.95
 TOKENS = 64
 #: Buckets up to this size are compared pair by pair.
 SMALL_BUCKET = 16
+#: Larger buckets are compared in blocks of two parts of about this many sets.
+PART = 256
+#: Shingles compared at once in a block.
+COLUMNS = 8192
 #: Splits along a path. Sets that still share a bucket then are nearly equal and all compared.
 DEPTH = 4
 #: Runs needed when a pair stays together with probability THRESHOLD at each split.
@@ -96,7 +101,7 @@ def _split(node: Column) -> Column:
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """``node, doc_id``: the buckets in which each set is to be compared."""
+    """``node, doc_id, size``: the buckets in which each set is compared, one per run at most."""
     frontier = sets.select("doc_id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(RUNS))).alias("run"))
     node, nodes = F.xxhash64("run"), []
     for _ in range(DEPTH):
@@ -109,33 +114,105 @@ def _buckets(sets: DataFrame) -> DataFrame:
         sizes = here.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         sized = here.join(sizes, "node")
         last = depth == DEPTH - 1
-        small = (sized if last else sized.where(F.col("size") <= SMALL_BUCKET)).select("node", "doc_id")
-        done = small if done is None else done.unionByName(small)
+        ready = (sized if last else sized.where(F.col("size") <= SMALL_BUCKET)).select("node", "doc_id", "size")
+        done = ready if done is None else done.unionByName(ready)
         if not last:
             frontier = stored(sized.where(F.col("size") > SMALL_BUCKET).select("doc_id", "path"), "paths")
     return done
 
 
-def linked_pairs(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, similarity`` for pairs of different sets at or above the threshold, ``a < b``."""
-    bucketed = _buckets(sets).join(sets.select("doc_id", "tokens"), "doc_id")
-    left = bucketed.select("node", F.col("doc_id").alias("a"), F.col("tokens").alias("tokens_a"))
-    right = bucketed.select("node", F.col("doc_id").alias("b"), F.col("tokens").alias("tokens_b"))
+def _small_links(small: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``a, b`` for the linked pairs of small buckets, ``a < b``, each pair once."""
+    signed = small.join(sets.select("doc_id", "tokens"), "doc_id")
+    left = signed.select("node", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "nodes", "tokens")))
+    right = signed.select("node", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "nodes", "tokens")))
     agreeing = F.size(F.filter(F.zip_with("tokens_a", "tokens_b", lambda x, y: x == y), lambda same: same))
-    candidates = stored(
-        left.join(right, "node").where((F.col("a") < F.col("b")) & (agreeing >= AGREEING)).select("a", "b").distinct(),
-        "text-pairs",
-    )
-    needed = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(
-        texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"), "text-sets"
-    ).dropDuplicates(["doc_id"])
-    both = candidates.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a").join(
-        full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b")), "b"
+    first_meeting = F.array_min(F.array_intersect("nodes_a", "nodes_b")) == F.col("node")
+    candidates = left.join(right, "node").where(
+        (F.col("doc_id_a") < F.col("doc_id_b")) & (agreeing >= AGREEING) & first_meeting
+    ).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    both = candidates.join(shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a").join(
+        shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b")), "b"
     )
     shared = F.size(F.array_intersect("in_a", "in_b"))
-    similarity = shared / (F.size("in_a") + F.size("in_b") - shared)
-    return both.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= THRESHOLD)
+    return both.where(shared / (F.size("in_a") + F.size("in_b") - shared) >= THRESHOLD).select("a", "b")
+
+
+def _in_common(lists: pa.Array) -> np.ndarray:
+    """How many values each two of the lists share; no list repeats a value."""
+    values, which = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    order = np.argsort(which, kind="stable")
+    which, rows = which[order], rows[order]
+    common = np.zeros((len(lists), len(lists)))
+    for first in range(0, len(values), COLUMNS):
+        some = slice(*np.searchsorted(which, (first, first + COLUMNS)))
+        holds = np.zeros((len(lists), COLUMNS), np.float32)
+        holds[rows[some], which[some] - first] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """The links of each set with the others of a block: copies linked, and the smallest id connected."""
+    block = block.sort_by("doc_id").combine_chunks()
+    ids, part, copies = (block[c].to_numpy() for c in ("doc_id", "part", "copies"))
+    shared = _in_common(block["shingles"].combine_chunks())
+    sizes = np.diag(shared)
+    linked = shared / (sizes[:, None] + sizes - shared) >= THRESHOLD
+    linked &= _in_common(block["earlier"].combine_chunks()) == 0  # else they have met before
+    if part.min() != part.max():
+        linked &= part[:, None] != part  # sets of one part meet in a block of their own
+    np.fill_diagonal(linked, False)
+    roots, before = np.arange(len(ids)), None
+    while before is None or (roots != before).any():
+        before = roots
+        roots = np.minimum(roots, np.where(linked, roots, len(ids)).min(axis=1))
+        roots = roots[roots]
+    return pa.table({"doc_id": ids, "near": (linked @ copies).astype(np.int64), "root": ids[roots]})
+
+
+def _large_links(large: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``doc_id, near, root`` for the sets of large buckets, which are compared block by block.
+
+    A bucket is dealt into parts of about ``PART`` sets, and any two parts meet in
+    one task. Only sums and connections leave it, never a row per pair.
+    """
+    parts = F.ceil(F.col("size") / PART).cast("int")
+    dealt = large.select(
+        "node", "doc_id", F.filter("nodes", lambda other: other < F.col("node")).alias("earlier"),
+        F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+    )
+    return (
+        dealt.join(sets.select("doc_id", "copies"), "doc_id").join(shingles, "doc_id")
+        .groupBy("node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .applyInArrow(_block_links, "doc_id long, near long, root long")
+        .where("near > 0")
+    )
+
+
+def links(texts: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What links the different sets: ``doc_id, near`` and the connections ``a, b``.
+
+    ``near`` counts the documents, copies included, of the other sets at or above the
+    threshold, in one or more rows per set. The connections join all sets that links connect, but
+    leave out links between sets that are connected already.
+    """
+    placed = stored(_buckets(sets), "text-buckets")
+    nodes = placed.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+    shingles = stored(
+        texts.join(nodes, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
+        .dropDuplicates(["doc_id"]),
+        "text-shingles",
+    )
+    placed = placed.join(nodes, "doc_id")
+    pairs = stored(_small_links(placed.where(F.col("size") <= SMALL_BUCKET), sets, shingles), "text-pairs")
+    blocks = stored(_large_links(placed.where(F.col("size") > SMALL_BUCKET), sets, shingles), "text-blocks")
+    ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    copies = sets.select(F.col("doc_id").alias("b"), F.col("copies").alias("near"))
+    near = ways.join(copies, "b").select(F.col("a").alias("doc_id"), "near").unionByName(blocks.select("doc_id", "near"))
+    connected = blocks.where("doc_id != root").select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
+    return near, pairs.unionByName(connected.distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -183,14 +260,12 @@ def group_similar(docs: DataFrame) -> DataFrame:
         ),
         "text-sets",
     )
-    links = stored(linked_pairs(texts, sets), "text-links")
-    copies = sets.select(F.col("doc_id").alias("b"), "copies")
-    ways = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = ways.join(copies, "b").groupBy(F.col("a").alias("doc_id")).agg(F.sum("copies").alias("near"))
+    near, connections = links(texts, sets)
+    near = near.groupBy("doc_id").agg(F.sum("near").alias("near"))
     classes = (
         sets.select("set_id", "doc_id", "copies")
         .join(near, "doc_id", "left")
-        .join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(components(connections).withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select(
             "set_id", F.coalesce("root", "doc_id").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"),
