@@ -78,6 +78,13 @@ def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     )
 
 
+def epoch_micros(at: Column | str) -> Column:
+    """Whole microseconds from 1970 to a TIMESTAMP_NTZ, with no time zone involved."""
+    iv = _col(at) - F.lit(EPOCH).cast("timestamp_ntz")
+    minutes = (F.extract(F.lit("DAY"), iv) * F.lit(24).cast("long") + F.extract(F.lit("HOUR"), iv)) * 60 + F.extract(F.lit("MINUTE"), iv)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("long")
+
+
 def with_default(c: Column | str, value) -> Column:
     """A missing (NULL) value becomes ``value``; blanks are kept."""
     return F.coalesce(_col(c), F.lit(value))

@@ -19,6 +19,8 @@ from civic_analytics.plans import ingestion as ing
 from civic_analytics.plans import marts
 from civic_analytics.plans import quality as qa
 from civic_analytics.plans.layers import housing_silver, requests_silver
+from civic_analytics.sources.fetch import fetch_feeds as fetch
+from civic_analytics.sources.fetch import http_transport
 from civic_analytics.sources.pages import accepted_documents, all_feeds, read_pages
 from civic_analytics.sources.pages import validate_responses as classify
 from civic_analytics.sources.tables import publish, read_table, replace_table
@@ -49,8 +51,7 @@ def silver_housing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature of every accepted page of the three feeds, one table per feed."""
-    docs = accepted_documents(all_feeds(spark, data_dir))
-    bronze = flatten_bronze(docs)
+    bronze = flatten_bronze(accepted_documents(all_feeds(spark, data_dir), "body"))
     root = fresh_dir(spark, "bronze")
     bronze.write.mode("overwrite").partitionBy("dataset").parquet(root)
     return read_table(spark, root).select("dataset", "page_id", "position", "record_data")
@@ -343,7 +344,8 @@ def distinct_request_records(spark, data_dir):
 
 def request_status_history(spark, data_dir):
     """Each request's first status and every later status change."""
-    return cur.request_status_history(_request_versions(spark, data_dir))
+    return cur.request_status_history(
+        reused(_request_versions(spark, data_dir).select("request_id", "status", *cur.ORDER)))
 
 
 def daily_request_changes(spark, data_dir):
@@ -363,7 +365,7 @@ def open_backlog_by_city(spark, data_dir):
 
 def request_backlog_aging(spark, data_dir):
     """Open current requests per city by age since opening."""
-    return cur.request_backlog_aging(_requests_now(spark, data_dir))
+    return cur.request_backlog_aging(reused(_requests_now(spark, data_dir)))
 
 
 def requests_opened_daily(spark, data_dir):
@@ -383,7 +385,8 @@ def owner_portfolios(spark, data_dir):
 
 def parcel_value_changes(spark, data_dir):
     """Parcels whose appraisal changed between snapshots, with when it first changed."""
-    return cur.parcel_value_changes(_parcel_versions(spark, data_dir))
+    return cur.parcel_value_changes(
+        reused(_parcel_versions(spark, data_dir).select("parcel_id", "total_appraised_value", *cur.ORDER)))
 
 
 def near_duplicate_requests(spark, data_dir):
@@ -391,7 +394,12 @@ def near_duplicate_requests(spark, data_dir):
     return cur.near_duplicate_requests(_requests_now(spark, data_dir))
 
 
-# ---- snapshots and refreshes -----------------------------------------------------
+# ---- fetching, snapshots and refreshes -----------------------------------------------------
+
+
+def fetch_feeds(spark, data_dir, transport=http_transport):
+    """Fetch one page of every enabled endpoint once; without a response the status is NULL."""
+    return _stored(spark, fetch(read_pages(spark, data_dir, "feed_endpoints"), transport), "fetched")
 
 
 def land_snapshots(spark, data_dir):

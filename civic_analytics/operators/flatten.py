@@ -25,11 +25,19 @@ def flatten_features(docs: DataFrame, document: str = "document", path: str = "$
 def bronze_records(docs: DataFrame) -> DataFrame:
     """Unfiltered flatten: ``dataset, page_id, position, record_data`` (JSON text).
 
-    Elements without 'attributes' are kept; a request repeated in several
-    pages gives several rows.
+    Reads the ``body`` next to the ``document``: objects keep the order of their keys and
+    the value of every number, however long. Elements without 'attributes' are kept; a request
+    repeated in several pages gives several rows.
     """
-    flat = flatten_features(docs.select("dataset", "page_id", "document"))
+    texts = F.from_json("body", "features array<string>")["features"]
+    records = F.try_variant_get("document", "$['features']", "array<variant>")
+    flat = docs.select(
+        "dataset", "page_id",
+        F.posexplode(F.arrays_zip(records.alias("record"), F.coalesce(texts, F.array().cast("array<string>")).alias("text"))),
+    )
+    # only objects: text elements would lose their quotes
+    is_object = F.schema_of_variant("col.record").startswith("OBJECT") & F.col("col.text").isNotNull()
     return flat.select(
-        "dataset", "page_id", F.col("position").cast("int").alias("position"),
-        F.to_json("record").alias("record_data"),
+        "dataset", "page_id", F.col("pos").cast("int").alias("position"),
+        F.when(is_object, F.col("col.text")).otherwise(F.to_json("col.record")).alias("record_data"),
     )

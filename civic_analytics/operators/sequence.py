@@ -157,6 +157,8 @@ def _segment_scan(keys, col, gap_seconds):
         if gap_seconds is None:
             both_null = prev.isna() & cur.isna()
             return ~(both_null | (prev == cur))
+        if pd.api.types.is_numeric_dtype(cur):
+            return cur - prev > gap_seconds * 1e6
         return (cur - prev).dt.total_seconds() > gap_seconds
 
     def scan(batches):
@@ -207,8 +209,8 @@ def sequence_segments(df: DataFrame, keys: list[str], order: list[str], col: str
 
     A segment starts at the first row of a key and wherever ``col`` differs
     from the previous row's (NULL equal to NULL), or, with ``gap_seconds``,
-    wherever ``col`` (a TIMESTAMP_NTZ) is more than that many seconds after
-    the previous row's. Adds ``is_boundary`` (the row starts a segment) and
+    wherever ``col`` (a TIMESTAMP_NTZ, or whole microseconds, which have no
+    range of years) is more than that many seconds after the previous row's. Adds ``is_boundary`` (the row starts a segment) and
     ``segment`` (1, 2, ... within the key). Rows are range-partitioned on
     ``(key, order)`` as in ``sequence_scan``; rows at the head of a partition
     are corrected from a per-partition summary. ``order`` must be total.
@@ -238,7 +240,9 @@ def sequence_segments(df: DataFrame, keys: list[str], order: list[str], col: str
     def changed(prev, cur):
         if gap_seconds is None:
             return ~cur.eqNullSafe(prev)
-        return F.coalesce(elapsed_seconds(prev, cur) > F.lit(float(gap_seconds)), F.lit(False))
+        in_micros = isinstance(df.schema[col].dataType, T.LongType)
+        seconds = (cur - prev) / 1e6 if in_micros else elapsed_seconds(prev, cur)
+        return F.coalesce(seconds > F.lit(float(gap_seconds)), F.lit(False))
 
     # One row per non-empty partition: its first and last rows. Each
     # partition counted its first row as a segment start; when that row in

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import is_blank, matches_category, non_blank, normalize_key, trim_spaces
-from civic_analytics.functions.values import elapsed_seconds
+from civic_analytics.functions.values import elapsed_seconds, epoch_micros
 from civic_analytics.operators.sequence import sequence_segments
 from civic_analytics.plans.marts import city_operations_summary
 from civic_analytics.plans.silver import HOUSING_COLUMNS, REQUEST_COLUMNS
@@ -270,7 +270,7 @@ def near_duplicate_requests(requests_now: DataFrame, window_hours: int = 24) ->
         "request_id",
         normalize_key("address").alias("_addr"),
         normalize_key("request_type").alias("_type"),
-        F.col("date_time_opened").alias("_opened"),
+        epoch_micros("date_time_opened").alias("_opened"),
     )
     keys, order = ["_addr", "_type"], ["_opened", "request_id"]
     segments = sequence_segments(rows, keys, order, "_opened", gap_seconds=window_hours * 3600.0)

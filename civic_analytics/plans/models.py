@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_analytics.functions.values import elapsed_seconds
+from civic_analytics.functions.values import elapsed_seconds, epoch_micros
 from civic_analytics.sources.workspace import work_root
 
 SEED = 42
@@ -87,7 +87,9 @@ def appraisal_value_model(parcels_now: DataFrame) -> DataFrame:
 def request_closure_model(requests_now: DataFrame, days: int = 7) -> DataFrame:
     """Predict whether a request closes within ``days`` of opening from type, city and district.
 
-    Label: closed, with a closing time no more than ``days`` after opening.
+    Label: closed, with a closing time no more than ``days`` after opening. Requests
+    opened less than ``days`` before the newest fetch are left out: how they end is
+    not known yet.
     Logistic regression; returns held-out area under ROC and the positive rate.
     """
     seconds = elapsed_seconds("date_time_opened", "date_time_closed")
@@ -97,8 +99,11 @@ def request_closure_model(requests_now: DataFrame, days: int = 7) -> DataFrame:
         _category("city").alias("city"),
         _category("council_district").alias("district"),
         F.when(closed_fast, 1.0).otherwise(0.0).alias("label"),
+        epoch_micros("date_time_opened").alias("opened"), epoch_micros("last_seen_at").alias("seen"),
     )
     rows = _materialized(rows)
+    newest = rows.agg(F.max("seen")).first()[0] or 0
+    rows = rows.where(F.col("opened") <= newest - days * 86_400_000_000).drop("opened", "seen")
     train, test = rows.randomSplit([1 - TEST_FRACTION, TEST_FRACTION], seed=SEED)
     stages, vecs = _categorical(["request_type", "city", "district"])
     assembler = VectorAssembler(inputCols=vecs, outputCol="features")

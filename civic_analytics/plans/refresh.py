@@ -189,15 +189,12 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, warehouse: str, landing
     wh = warehouse.rstrip("/")
     loaded_at = loaded_at if loaded_at is not None else run_timestamp()
 
-    unique = distinct_pages(pages)
-    checked = classify_responses(spread_for_parsing(unique, pages))
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
     replace_table(checked.select("dataset", "page_id", "fetched_at", "outcome", "excerpt"), f"{wh}/validated")
     validated = read_table(spark, f"{wh}/validated")
     replace_table(validated.where(F.col("outcome") != "ok"), f"{wh}/quarantine")
 
-    ok_ids = validated.where(F.col("outcome") == "ok").select("page_id")
-    accepted = unique.join(ok_ids, "page_id", "left_semi").select(
-        "dataset", "page_id", "fetched_at", "body")
+    accepted = checked.where(F.col("outcome") == "ok").select("dataset", "page_id", "fetched_at", "body")
     replace_table(land_snapshots(accepted, landing), f"{wh}/landed")
 
     write_tables({f"{wh}/{name}": load_raw_snapshots(spark, landing, dataset, loaded_at)

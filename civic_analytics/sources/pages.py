@@ -9,12 +9,15 @@ yields the accepted JSON documents.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civic_analytics.sources.workspace import reused
+
 # Feed name of each page table.
 FEED_TABLES = {
     "service_requests": "request_pages",
@@ -24,13 +27,15 @@ FEED_TABLES = {
 
 PAGE_COLUMNS = ["page_id", "url", "page_no", "fetched_at", "status_code", "body"]
 
+# File and row that hold a page, where it comes from a stored table.
+PLACE = "_place"
+
 # Outcomes of response validation, in the order their rules are tried.
 OUTCOMES = ["missing_url", "http_error", "invalid_json", "api_error", "ok"]
 EXCERPT_CHARS = 300
 
-# Key sets (repeated page ids, a batch's page ids, ledger hits) are fetched and
-# broadcast only up to this many keys (8 bytes each); beyond it shuffle joins
-# take over.
+# Key sets (repeated page ids, a batch's page ids, ledger hits) are broadcast
+# only up to this many keys at once.
 REPEATED_BROADCAST_LIMIT = 500_000
 
 
@@ -40,8 +45,9 @@ def read_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """Pages of one feed with a ``dataset`` column."""
-    return with_dataset(read_pages(spark, data_dir, FEED_TABLES[dataset]), dataset)
+    """Pages of one feed with a ``dataset`` column and their place in the stored table."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE)
+    return read_pages(spark, data_dir, FEED_TABLES[dataset]).select(F.lit(dataset).alias("dataset"), *PAGE_COLUMNS, place)
 
 
 def with_dataset(pages: DataFrame, dataset: str) -> DataFrame:
@@ -115,38 +121,25 @@ def exclude_keys(rows: DataFrame, done: DataFrame | None, key: str = "page_id",
 def distinct_pages(pages: DataFrame, key: str = "page_id", limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
     """One row per page id; copies of a fetch are identical rows.
 
-    Only the key column is aggregated to find ids that occur more than once
-    (a partial aggregate of 8-byte keys). Pages with a unique id pass through
-    without a shuffle. Repeated ids, usually few, are fetched once, at most
-    one more than the broadcast limit, and broadcast back as a small table;
-    only the pages holding them are shuffled to drop their copies. Above the
-    limit the same split uses shuffle joins against the aggregate.
+    Pages read by ``read_feed`` know their place in the stored table. Which ids
+    repeat, and where the first copy of each lies, is found from keys and places alone.
+    That short list is broadcast to drop the other copies during the one scan
+    that reads the bodies, which are never shuffled. A list of more than ``limit`` ids is
+    broadcast in slices of about that size. Pages without a place, such as the batches of a
+    stream, are compared by id in a shuffle.
     """
-    repeated = (
-        pages.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(key)
-    )
-    small = _bounded_keys(repeated, key, limit)
-    if small is not None and small.isEmpty():
-        return pages
-    side = repeated if small is None else F.broadcast(small)
-    single = pages.join(side, key, "left_anti")
-    copies = pages.join(side, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(copies)
-
-
-def parse_document(body: Column | str) -> Column:
-    """Parse a body as exactly one JSON value into a VARIANT, else NULL.
-
-    The body is parsed inside a one-element array so trailing text after a
-    complete value ('{...} junk') fails. Objects with a repeated key, cut-off
-    JSON and HTML all give NULL.
-    """
-    b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    return F.when(
-        F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
-        F.try_variant_get(wrapped, "$[0]", "variant"),
+    if PLACE not in pages.columns:
+        return pages.dropDuplicates([key])
+    repeated = reused(
+        pages.groupBy(F.col(key).alias("_repeated")).agg(F.min(PLACE).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
+        .where("_copies > 1").select("_repeated", "_kept")
     )
+    slices = math.ceil(repeated.count() / limit)
+    for k in range(slices):
+        some = repeated.where(F.pmod(F.xxhash64("_repeated"), F.lit(slices)) == k)
+        surplus = (F.col(key) == F.col("_repeated")) & (F.col(PLACE) != F.col("_kept"))
+        pages = pages.join(F.broadcast(some), surplus, "left_anti")
+    return pages.drop(PLACE)
 
 
 #: Stands behind each body while it is parsed.
@@ -195,23 +188,16 @@ def validate_responses(pages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_documents(pages: DataFrame) -> DataFrame:
+def accepted_documents(pages: DataFrame, *more: str) -> DataFrame:
     """Accepted pages with their parsed document, one row per page id.
 
-    Columns: ``dataset, page_id, page_no, url, fetched_at, document`` (variant).
-    The body text is dropped right after parsing so it is not carried on.
+    Columns: ``dataset, page_id, page_no, url, fetched_at, document`` (variant), and
+    those named in ``more``. The body text is dropped right after parsing, unless it is
+    named, so it is not carried on.
     """
     checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
     return checked.where(F.col("outcome") == "ok").select(
-        "dataset", "page_id", "page_no", "url", "fetched_at", "document"
-    )
-
-
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """The quarantine: rejected pages with outcome, excerpt and fetch facts."""
-    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
-    return checked.where(F.col("outcome") != "ok").select(
-        "dataset", "page_id", "url", "page_no", "fetched_at", "status_code", "outcome", "excerpt"
+        "dataset", "page_id", "page_no", "url", "fetched_at", "document", *more
     )
 
 

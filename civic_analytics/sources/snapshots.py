@@ -24,9 +24,10 @@ LANDED_SCHEMA = "dataset string, page_id long, source_file_name string, written
 
 
 def _filesystem(root: str):
+    """The writer's file system and folder; it knows the stores that Spark calls s3a as s3."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(root)
+    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1) if root.startswith("s3a://") else root)
 
 
 def _writer(root: str):

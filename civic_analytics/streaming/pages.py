@@ -14,11 +14,12 @@ The hourly fetch window is a plain windowed aggregation with a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civic_analytics.functions.text import matches_category, non_blank, normalize_key
+from civic_analytics.functions.values import EPOCH, epoch_micros
 from civic_analytics.plans.refresh import read_current_requests, run_timestamp, upsert_current_requests
 from civic_analytics.plans.silver import silver_requests
 from civic_analytics.sources.pages import (
@@ -163,6 +164,11 @@ def silver_requests_schema_with_versions(spark: SparkSession) -> T.StructType:
     return silver_requests(accepted_documents(empty), keep_versions=True).schema
 
 
+def wall_clock(at: str) -> Column:
+    """The UTC wall clock of a TIMESTAMP."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(at), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
 def hourly_fetch_window(pages: DataFrame, lateness: str = "6 days") -> DataFrame:
     """Pages and records per feed and fetch hour, for a stream of page rows.
 
@@ -170,20 +176,19 @@ def hourly_fetch_window(pages: DataFrame, lateness: str = "6 days") -> DataFrame
     seen is ``lateness`` past it, covering backfills that arrive days late.
     Repeated page ids within the watermark are dropped.
     """
-    # watermarks need TIMESTAMP; the cast there and back is the same session-zone mapping
-    timed = pages.withColumn("_event", F.col("fetched_at").cast("timestamp"))
-    checked = classify_responses(
-        timed.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["page_id"])
-    )
+    # watermarks need TIMESTAMP; wall-clock times are taken as UTC there and back, whatever the session zone
+    timed = pages.withColumn("_event", F.timestamp_micros(epoch_micros("fetched_at")))
     records = F.when(F.col("outcome") == "ok", payload_record_count("document")).otherwise(F.lit(0))
+    checked = classify_responses(timed.withWatermark("_event", lateness)).select(
+        "dataset", "page_id", "_event", "outcome", records.alias("records")
+    ).dropDuplicatesWithinWatermark(["page_id"])
     return checked.groupBy(F.window("_event", "1 hour").alias("w"), "dataset").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("outcome") == "ok").alias("accepted_pages"),
-        F.sum(records).alias("records"),
+        F.sum("records").alias("records"),
     ).select(
         "dataset",
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        wall_clock("w.start").alias("window_start"), wall_clock("w.end").alias("window_end"),
         "pages", "accepted_pages", F.col("records").cast("long").alias("records"),
     )
 

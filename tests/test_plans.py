@@ -40,7 +40,8 @@ def test_key_only_copy_check_prunes_columns(spark, data_dir):
 
     pages = read_feed(spark, data_dir, "service_requests")
     check = pages.groupBy("page_id").agg(F.count(F.lit(1)).alias("copies"))
-    assert "ReadSchema: struct<page_id:bigint>" in _plan(check)
+    # the row number is made by the reader, not read
+    assert re.search(r"ReadSchema: struct<page_id:bigint(,_tmp_metadata_row_index:bigint)?>", _plan(check))
 
 
 def test_summary_joins_after_both_aggregates(spark, data_dir):
