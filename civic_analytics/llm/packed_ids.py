@@ -34,6 +34,8 @@ MAGIC = b"PACKIDS1"
 HEADER = struct.Struct("<8sIIQQQ")
 #: Words remembered per worker, about 150 MB; the memory starts anew when full.
 REMEMBERED = 800_000
+#: Characters split into words at once, unless one text alone is longer.
+CHARS_AT_ONCE = 1_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -130,7 +132,7 @@ class Reader:
         skip = first * self.block_ids
         return unpack(data, self.bits, count)[start - skip:stop - skip]
 
-    def groups(self, ids_at_once: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    def groups(self, ids_at_once: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """All documents in order, some at a time: their ids, first tokens and tokens."""
         k = 0
         while k < len(self.doc_ids):
@@ -149,23 +151,21 @@ class Encoder:
     text's ids are those of its words.
     """
 
-    words = staticmethod(re.compile(r"[^ \t-\r]+").findall)
-
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None], end_id: int | None = None) -> list[np.ndarray]:
         """The ids of each text, followed by ``end_id`` if given."""
-        split = [self.words(t) if t else [] for t in texts]
+        split = [t.encode().split() if t else [] for t in texts]  # at ASCII white space
         if len(self.known) > REMEMBERED:
             self.known.clear()
         missing = list({w for words in split for w in words if w not in self.known})
-        learned = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        learned = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
         self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(missing, learned))
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         of = self.known.__getitem__
@@ -196,7 +196,9 @@ def write_packed(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
                 if writer is None:
                     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.ids"
                     writer, first = Writer(path, encoder.bits), int(batch.doc_id.iloc[0])
-                writer.add(batch.doc_id.tolist(), encoder.encode(batch.text.tolist(), end_id))
+                group = batch.text.str.len().fillna(0).astype("int64").cumsum().to_numpy() // CHARS_AT_ONCE
+                for _, part in batch.groupby(group, sort=False):
+                    writer.add(part.doc_id.tolist(), encoder.encode(part.text.tolist(), end_id))
         if writer is not None:
             writer.close()
             n_docs = sum(map(len, writer.doc_ids))
