@@ -29,9 +29,18 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    first = similar_texts.group_similar(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Ids may be null or repeat, so rows are told apart by a key of their own. A
+    document without an id stays only if no other of its group has one.
+    """
+    keyed = stored(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = similar_texts.group_similar(keyed.select(F.col("row").alias("doc_id"), "text"))
+    first = (
+        groups.select(F.col("doc_id").alias("row"), "class_id").join(keyed.select("row", "doc_id"), "row")
+        .groupBy("class_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
+    )
+    return keyed.join(first, "row", "left_semi").select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
