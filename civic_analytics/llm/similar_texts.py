@@ -5,8 +5,8 @@ from the start. Each set is split off along a path: at every node a token of the
 set is sampled, and the sets that share it stay together. A bucket that has
 become small is compared pair by pair; a large one is split again, and what is
 still large at the end of the path is compared in blocks. A pair may
-part on one path, so several independent runs are made, enough for
-``RECALL`` of the pairs at the threshold itself and nearly all above it.
+part on one path, so several runs are made, each with minima that no other run
+samples: enough for ``RECALL`` of the pairs at the threshold itself and more above it.
 
 The sampled tokens are minima of the set under random orders, kept as a
 signature. Pairs whose signatures agree enough are confirmed on the
@@ -20,16 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.llm.words import Words, hashed_words, run_hashes, stored
 
 SHINGLE = 5
 THRESHOLD = 0.8
-RECALL = 0.95
-#: Sampled tokens per set.
-TOKENS = 64
+RECALL = 0.999
 #: Buckets up to this size are compared pair by pair.
 SMALL_BUCKET = 16
 #: Larger buckets are compared in blocks of two parts of about this many sets.
@@ -40,8 +38,10 @@ COLUMNS = 8192
 DEPTH = 4
 #: Runs needed when a pair stays together with probability THRESHOLD at each split.
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - THRESHOLD**DEPTH))
-#: Tokens that must agree: the expectation at the threshold less three standard deviations.
-AGREEING = math.floor(TOKENS * THRESHOLD - 3 * math.sqrt(TOKENS * THRESHOLD * (1 - THRESHOLD)))
+#: Sampled tokens per set: one for every split of every run, so that runs are independent.
+TOKENS = RUNS * DEPTH
+#: Tokens that must agree: the expectation at the threshold less five standard deviations.
+AGREEING = math.floor(TOKENS * THRESHOLD - 5 * math.sqrt(TOKENS * THRESHOLD * (1 - THRESHOLD)))
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +94,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _split(node: Column) -> Column:
-    """The node below ``node``: which token is sampled depends on the node, where a set goes on the token."""
-    sampled = F.get("tokens", F.pmod(F.xxhash64(node, F.lit("sample")), F.lit(TOKENS)).cast("int"))
-    return F.xxhash64(node, sampled)
-
-
 def _buckets(sets: DataFrame) -> DataFrame:
     """``node, doc_id, size``: the buckets in which each set is compared, one per run at most."""
     frontier = sets.select("doc_id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(RUNS))).alias("run"))
     node, nodes = F.xxhash64("run"), []
-    for _ in range(DEPTH):
-        node = _split(node)
+    for depth in range(DEPTH):
+        node = F.xxhash64(node, F.get("tokens", (F.col("run") - 1) * DEPTH + depth))
         nodes.append(node)
     frontier = stored(frontier.select("doc_id", F.array(*nodes).alias("path")), "paths")
     done = None
@@ -157,13 +151,17 @@ def _block_links(block: pa.Table) -> pa.Table:
     """The links of each set with the others of a block: copies linked, and the smallest id connected."""
     block = block.sort_by("doc_id").combine_chunks()
     ids, part, copies = (block[c].to_numpy() for c in ("doc_id", "part", "copies"))
+    new = _in_common(block["earlier"].combine_chunks()) == 0  # else they have met before
+    if part.min() != part.max():
+        new &= part[:, None] != part  # sets of one part meet in a block of their own
+    np.fill_diagonal(new, False)
+    some = np.flatnonzero(new.any(axis=1))
+    block, ids, copies, new = block.take(some), ids[some], copies[some], new[np.ix_(some, some)]
+    if not len(some):
+        return pa.table({"doc_id": ids, "near": np.empty(0, np.int64), "root": ids})
     shared = _in_common(block["shingles"].combine_chunks())
     sizes = np.diag(shared)
-    linked = shared / (sizes[:, None] + sizes - shared) >= THRESHOLD
-    linked &= _in_common(block["earlier"].combine_chunks()) == 0  # else they have met before
-    if part.min() != part.max():
-        linked &= part[:, None] != part  # sets of one part meet in a block of their own
-    np.fill_diagonal(linked, False)
+    linked = new & (shared / (sizes[:, None] + sizes - shared) >= THRESHOLD)
     roots, before = np.arange(len(ids)), None
     while before is None or (roots != before).any():
         before = roots
