@@ -2,8 +2,9 @@
 
 Each page is parsed into blocks of text. Every element outside the article gets
 a hash of its whole subtree, tags and words alike. Spark counts on how many
-pages of a host each subtree recurs; a subtree that many pages share is part of
-the site's template and is deleted with everything in it. Elements that announce
+pages of a host each subtree recurs; a subtree that several pages share is part of
+the site's template and is deleted with everything in it. Pages with the same text
+count as one, so that copies of a page keep theirs. Elements that announce
 themselves as navigation, notices, adverts, forms or comments go as well, so that
 hosts with a single page lose theirs too. Where a page marks its article, only
 the article is main text; passages that several articles share stay.
@@ -21,15 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.llm.url_rules import host_of
-from civic_analytics.sources.workspace import reused
 
-#: A subtree on at least this many pages of a host belongs to the template ...
+#: A subtree on at least this many different pages of a host belongs to the template, however many pages the host has.
 TEMPLATE_PAGES = 3
-#: ... if it also recurs on this share of the host's pages.
-TEMPLATE_SHARE = 0.2
-
-#: Up to the templates of this many hosts are broadcast; more are joined by a shuffle.
-BROADCAST_HOSTS = 200_000
 
 #: Elements whose content is never main text.
 DROPPED = frozenset(
@@ -173,27 +168,19 @@ def extract_text(pages: DataFrame, folder: str) -> DataFrame:
     new folder that all executors share, so that pages are parsed once.
     """
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
-    rows.mapInPandas(_parse, PARSED).write.parquet(folder)
-    parsed = pages.sparkSession.read.schema(PARSED).parquet(folder)
-
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("n_pages"))
-    recurring = (
-        parsed.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree").agg(F.count("*").alias("n"))
-        .where(F.col("n") >= TEMPLATE_PAGES)
-    )
-    # at most the subtrees of a page divided by the share remain per host
+    rows.mapInPandas(_parse, PARSED).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    parsed = pages.sparkSession.read.schema(f"{PARSED}, row long").parquet(folder)
+
+    subtrees = parsed.select("row", "host", F.xxhash64("texts").alias("content"), F.explode("subtrees").alias("subtree"))
     template = (
-        recurring.join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
-        .groupBy("host").agg(F.collect_list("subtree").alias("template"))
+        subtrees.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n"))
+        .where(F.col("n") >= TEMPLATE_PAGES).select("host", "subtree")
     )
-    template = reused(template)
-    if template.count() <= BROADCAST_HOSTS:
-        template = F.broadcast(template)
+    found = subtrees.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("template"))
     kept = F.filter(
         F.arrays_zip("texts", "around"),
         lambda block: ~F.coalesce(F.arrays_overlap(block.around, F.col("template")), F.lit(False)),
     )
-    return parsed.join(template, "host", "left").select(
+    return parsed.join(found, "row", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda block: block.texts), "\n").alias("text")
     )
