@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.llm.url_rules import host_of
+from civic_analytics.llm.words import stored
 
 #: A subtree on at least this many different pages of a host belongs to the template, however many pages the host has.
 TEMPLATE_PAGES = 3
@@ -177,6 +178,7 @@ def extract_text(pages: DataFrame, folder: str) -> DataFrame:
         .where(F.col("n") >= TEMPLATE_PAGES).select("host", "subtree")
     )
     found = subtrees.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("template"))
+    found = stored(found, "page-templates")  # its size is known then: texts are shuffled only if it is too large to broadcast
     kept = F.filter(
         F.arrays_zip("texts", "around"),
         lambda block: ~F.coalesce(F.arrays_overlap(block.around, F.col("template")), F.lit(False)),
