@@ -89,8 +89,8 @@ def packed_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes every document and returns digests of the ids and the decoded bytes."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    ids = _table(spark, data_dir, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), ranks).alias("ids"))
-    return ids.withColumn("decoded", byte_pairs.decoded(F.col("ids"), ranks)).select(
+    coded = _table(spark, data_dir, "documents").select("doc_id", byte_pairs.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -58,9 +58,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.withColumn("ids", byte_pairs.encoded(F.col("text"), ranks))
-    decoded = encoded.withColumn("decoded", byte_pairs.decoded(F.col("ids"), ranks))
-    return decoded.select(
+    coded = docs.withColumn("coded", byte_pairs.round_trip(F.col("text"), ranks)).select("*", "coded.*")
+    return coded.select(
         "doc_id", "lang", "source", "ids",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         (F.col("decoded") == F.col("text").cast("binary")).alias("round_trip"),
