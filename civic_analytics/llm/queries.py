@@ -7,12 +7,14 @@ short digests of what the operator produced.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import byte_pairs, contamination, line_quality, packed_ids, page_text, piece_counts, repeated_spans, similar_texts, text_scoring, url_rules
+from civic_analytics.llm import byte_pairs, contamination, lexical_search, line_quality, packed_ids, page_text, piece_counts, repeated_spans, similar_texts, text_scoring, url_rules, vector_codes
+from civic_analytics.llm.words import stored
 from civic_analytics.sources.workspace import fresh_dir
 
 #: The context length that token counts are compared with.
@@ -20,6 +22,9 @@ CONTEXT_TOKENS = 4096
 #: The token written after each document in packed files.
 END_ID = 2
 
+#: Sums per label are broadcast up to this many labels.
+BROADCAST_LABELS = 500_000
+
 #: The site rules: host, path and what to do with pages there.
 SITE_RULES = [
     ("org", "/", "allow"),
@@ -119,3 +124,22 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is under a model of the training documents, beside plain word counts."""
     return text_scoring.score_texts(_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by the terms they share."""
+    index = lexical_search.build_index(_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, _table(spark, data_dir, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every vector, its error and that of all vectors with the same label."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    found, codebooks = vector_codes.compress(rows)
+    found = stored(found, "compressed-vectors")
+    labels = stored(found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    if labels.count() <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return found.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

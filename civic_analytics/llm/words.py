@@ -65,8 +65,11 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Hashes of the words of each text, some rows at a time; null texts have no words."""
+def hashed_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = IN_WORD) -> Iterator[Words]:
+    """Hashes of the words of each text, some rows at a time; null texts have no words.
+
+    ``in_word`` says for each of the 256 bytes whether it is part of a word.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -80,7 +83,7 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
             data = LOWER[data]
         edges = offsets[row:stop + 1] - offsets[row]
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = IN_WORD[data]
+        inside[1:-1] = in_word[data]
         begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         cuts = edges[1:-1][(edges[1:-1] > 0) & (edges[1:-1] < len(data))]  # words end with their row
         begins[cuts] = inside[1:-1][cuts]
