@@ -12,6 +12,9 @@ Each module holds one operator with its own general interface:
 * ``packed_ids``     - token ids in compact files with random access
 * ``line_quality``   - line cleaning and document quality rules
 * ``byte_pairs``     - byte-level encoding and decoding
+* ``vector_codes``   - short codes for vectors, from learned codebooks
+* ``quality_model``  - document quality learned from labels
+* ``lexical_search`` - the documents that match queries best by shared terms
 
 ``queries`` applies them to the tables of a data folder.
 """

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import byte_pairs, contamination, lexical_search, line_quality, packed_ids, page_text, piece_counts, repeated_spans, similar_texts, text_scoring, url_rules, vector_codes
+from civic_analytics.llm import byte_pairs, contamination, lexical_search, line_quality, packed_ids, page_text, piece_counts, quality_model, repeated_spans, similar_texts, text_scoring, url_rules, vector_codes
 from civic_analytics.llm.words import stored
 from civic_analytics.sources.workspace import fresh_dir
 
@@ -22,6 +22,8 @@ CONTEXT_TOKENS = 4096
 #: The token written after each document in packed files.
 END_ID = 2
 
+#: A document counts as good from this score on.
+GOOD_SCORE = 0.7
 #: Sums per label are broadcast up to this many labels.
 BROADCAST_LABELS = 500_000
 
@@ -143,3 +145,12 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     return found.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from three quarters of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = quality_model.fit_quality(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
