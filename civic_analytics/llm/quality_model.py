@@ -24,7 +24,7 @@ from civic_analytics.llm.words import Words, hashed_words, run_hashes
 #: Words of a passage. Passages of long texts are longer, so that there are at most MOST_PASSAGES.
 PASSAGE_WORDS = 64
 MOST_PASSAGES = 32
-#: Labelled documents a model is fitted on, at most; with MOST_PASSAGES this bounds the data in the driver to about 100 MB.
+#: Labelled documents a model is fitted on, at most; with MOST_PASSAGES this bounds the data of the one task that fits it to about 100 MB.
 SAMPLE = 8_000
 #: Places that words are hashed to.
 WORD_PLACES = 64
@@ -40,15 +40,16 @@ BYTE_CLASS[128:] = 7
 FEATURES = CLASSES + 5 + WORD_PLACES
 
 HIDDEN, GATES = 32, 16
-EPOCHS, BATCH, STEP = 40, 128, 3e-3
+EPOCHS, BATCH, STEP = 25, 256, 6e-3
 
 
 def _share_repeated(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """For each group, the share of its values that it holds before."""
-    order = np.lexsort((values, groups))
-    groups, values = groups[order], values[order]
-    again = np.r_[False, (groups[1:] == groups[:-1]) & (values[1:] == values[:-1])] if len(groups) else np.empty(0, bool)
-    return np.bincount(groups, again, count) / np.maximum(np.bincount(groups, minlength=count), 1)
+    """For each group, the share of its hashed values that it holds before."""
+    # the group in the low bits and a part of the value above it, so that one sort of plain numbers is enough
+    low = np.uint64(int(count).bit_length())
+    keys = np.sort((values << low) | groups.astype(np.uint64))
+    again = keys[1:][keys[1:] == keys[:-1]] & ((np.uint64(1) << low) - np.uint64(1))
+    return np.bincount(again.astype(np.int64), minlength=count) / np.maximum(np.bincount(groups, minlength=count), 1)
 
 
 def _passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -174,6 +175,17 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["label", "passages"])
 
 
+def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fits the model to the encoded documents of one task; without any, there is no row."""
+    rows = sorted(row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+    if rows:
+        passages = [np.frombuffer(packed, np.float32).reshape(-1, FEATURES) for _, packed in rows]
+        edges = np.r_[0, np.cumsum([len(p) for p in passages])]
+        model = fit_attention(np.concatenate(passages), edges, np.array([label for label, _ in rows], float))
+        yield pa.RecordBatch.from_pylist([{name: array.ravel().tolist() for name, array in model._asdict().items()}],
+                                         pa.schema([(name, pa.list_(pa.float64())) for name in model._fields]))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Attention:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
@@ -185,11 +197,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Att
         .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
-    rows = sorted(tuple(row) for row in texts.mapInArrow(_encoded, "label int, passages binary").limit(2 * sample).collect())
-    passages = [np.frombuffer(packed, np.float32).reshape(-1, FEATURES) for _, packed in rows]
-    edges = np.r_[0, np.cumsum([len(p) for p in passages])].astype(int)
-    features = np.concatenate(passages) if passages else np.empty((0, FEATURES), np.float32)
-    return fit_attention(features, edges, np.array([label for label, _ in rows], float))
+    examples = texts.mapInArrow(_encoded, "label int, passages binary").limit(2 * sample)
+    fitted = examples.coalesce(1).mapInArrow(_fit_task, ", ".join(f"{name} array<double>" for name in Attention._fields)).collect()
+    if not fitted:
+        return fit_attention(np.empty((0, FEATURES)), np.zeros(1, int), np.empty(0))
+    learned = Attention(*(np.array(values) for values in fitted[0]))
+    return learned._replace(encoder=learned.encoder.reshape(FEATURES, HIDDEN), value=learned.value.reshape(HIDDEN, GATES),
+                            gate=learned.gate.reshape(HIDDEN, GATES))
 
 
 def quality_score(text: Column, model: Attention) -> Column:
