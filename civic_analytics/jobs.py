@@ -5,6 +5,9 @@
 ``feed_endpoints``. Every job reads those tables (or what Spark derives from
 them) in full and returns a lazy DataFrame. Jobs whose output is a stored
 table write it under the session's shared work folder and return it read back.
+
+Jobs that keep state take a ``state_dir``. Given one, a run goes on from what earlier runs left there: pages that
+they have processed are skipped, and nothing of them is written again. Without one, each run starts anew.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from civic_analytics.sources.fetch import fetch_feeds as fetch
 from civic_analytics.sources.fetch import http_transport
 from civic_analytics.sources.pages import accepted_documents, all_feeds, read_pages
 from civic_analytics.sources.pages import validate_responses as classify
-from civic_analytics.sources.tables import publish, read_table, replace_table
+from civic_analytics.sources.tables import publish
 from civic_analytics.sources.workspace import fresh_dir, reused
 
 
@@ -53,8 +56,8 @@ def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature of every accepted page of the three feeds, one table per feed."""
     bronze = flatten_bronze(accepted_documents(all_feeds(spark, data_dir), "body"))
     root = fresh_dir(spark, "bronze")
-    bronze.write.mode("overwrite").partitionBy("dataset").parquet(root)
-    return read_table(spark, root).select("dataset", "page_id", "position", "record_data")
+    bronze.write.partitionBy("dataset").parquet(root)
+    return spark.read.parquet(root).select("dataset", "page_id", "position", "record_data")
 
 
 # ---- gold marts ----------------------------------------------------------------
@@ -202,10 +205,8 @@ def validate_responses(spark, data_dir):
     """Outcome of every distinct page of the three feeds; rejects go to a quarantine table."""
     pages = all_feeds(spark, data_dir)
     checked = classify(pages)
-    path = fresh_dir(spark, "validated")
-    replace_table(checked, path)
-    stored = read_table(spark, path)
-    replace_table(stored.where(F.col("outcome") != "ok"), fresh_dir(spark, "quarantine"))
+    stored = _stored(spark, checked, "validated")
+    _stored(spark, stored.where(F.col("outcome") != "ok"), "quarantine")
     return stored
 
 
@@ -252,18 +253,7 @@ def check_accepted_status(spark, data_dir):
 
 def table_counts(spark, data_dir):
     """Row counts of the raw, bronze and silver tables."""
-    docs = reused(accepted_documents(all_feeds(spark, data_dir)))
-    raw = {
-        "raw_requests": docs.where(F.col("dataset") == "service_requests"),
-        "raw_parcels": docs.where(F.col("dataset") == "property_parcels"),
-        "raw_facilities": docs.where(F.col("dataset") == "public_safety_facilities"),
-    }
-    from civic_analytics.plans.silver import silver_housing as housing_model
-    from civic_analytics.plans.silver import silver_requests as requests_model
-
-    r = requests_model(docs.where(F.col("dataset") == "service_requests"))
-    h = housing_model(docs.where(F.col("dataset") == "property_parcels"))
-    return qa.table_counts(raw, flatten_bronze(docs), {"silver_requests": r, "silver_housing": h})
+    return qa.table_counts(accepted_documents(all_feeds(spark, data_dir)))
 
 
 def sample_attributes(spark, data_dir):
@@ -315,18 +305,20 @@ def _parcel_versions(spark, data_dir):
     return housing_silver(spark, data_dir, keep_versions=True)
 
 
-def current_requests(spark, data_dir):
+def current_requests(spark, data_dir, state_dir: str | None = None):
     """Latest version of every request, upserted into a stored current-requests table."""
     from civic_analytics.plans.refresh import upsert_current_requests
 
-    return upsert_current_requests(spark, _request_versions(spark, data_dir), fresh_dir(spark, "current_requests"))
+    return upsert_current_requests(
+        spark, _request_versions(spark, data_dir), state_dir or fresh_dir(spark, "current_requests"))
 
 
-def current_parcels(spark, data_dir):
+def current_parcels(spark, data_dir, state_dir: str | None = None):
     """Latest version of every parcel, upserted into a stored current-parcels table."""
     from civic_analytics.plans.refresh import upsert_current_parcels
 
-    return upsert_current_parcels(spark, _parcel_versions(spark, data_dir), fresh_dir(spark, "current_parcels"))
+    return upsert_current_parcels(
+        spark, _parcel_versions(spark, data_dir), state_dir or fresh_dir(spark, "current_parcels"))
 
 
 def _requests_now(spark, data_dir):
@@ -402,95 +394,84 @@ def fetch_feeds(spark, data_dir, transport=http_transport):
     return _stored(spark, fetch(read_pages(spark, data_dir, "feed_endpoints"), transport), "fetched")
 
 
-def land_snapshots(spark, data_dir):
+def land_snapshots(spark, data_dir, state_dir: str | None = None):
     """Land every accepted page of the three feeds as a snapshot file; returns the manifest."""
-    from civic_analytics.sources.snapshots import land_snapshots as land
-
-    landing = fresh_dir(spark, "landing")
-    manifest = fresh_dir(spark, "landed")
-    replace_table(land(_accepted_bodies(spark, data_dir), landing), manifest)
-    return read_table(spark, manifest).select("dataset", "page_id", "source_file_name")
-
-
-def _accepted_bodies(spark, data_dir):
-    from civic_analytics.sources.pages import classify_responses, distinct_pages
+    from civic_analytics.plans.refresh import land_new_pages
 
-    checked = classify_responses(distinct_pages(all_feeds(spark, data_dir)))
-    return checked.where(F.col("outcome") == "ok").select("dataset", "page_id", "fetched_at", "body")
+    landed = land_new_pages(spark, all_feeds(spark, data_dir), state_dir or fresh_dir(spark, "landing"))
+    return landed.select("dataset", "page_id", "source_file_name")
 
 
-def load_raw_snapshots(spark, data_dir):
+def load_raw_snapshots(spark, data_dir, state_dir: str | None = None):
     """Land accepted pages, then bulk-load each dataset's files into its raw table."""
     from functools import reduce
 
-    from civic_analytics.plans.refresh import RAW_TABLES, run_timestamp
-    from civic_analytics.sources.snapshots import land_snapshots as land
+    from civic_analytics.plans.refresh import RAW_TABLES, land_new_pages, run_timestamp
     from civic_analytics.sources.snapshots import load_raw_snapshots as load
 
-    landing = fresh_dir(spark, "landing")
-    replace_table(land(_accepted_bodies(spark, data_dir), landing), fresh_dir(spark, "landed"))
+    landing = state_dir or fresh_dir(spark, "landing")
+    land_new_pages(spark, all_feeds(spark, data_dir), landing)
     loaded_at = run_timestamp()
-    parts = []
-    for dataset, name in RAW_TABLES.items():
-        path = fresh_dir(spark, name)
-        replace_table(load(spark, landing, dataset, loaded_at), path)
-        parts.append(read_table(spark, path))
+    parts = [_stored(spark, load(spark, f"{landing}/files", dataset, loaded_at), name) for dataset, name in RAW_TABLES.items()]
     raw = reduce(DataFrame.unionByName, parts)
     return raw.select("dataset", "source_file_name", "raw_data", F.col("loaded_at").cast("timestamp"))
 
 
-def daily_refresh(spark, data_dir):
+def daily_refresh(spark, data_dir, state_dir: str | None = None):
     """The full daily job over all recorded pages; one row per produced table with its count."""
     from civic_analytics.plans.refresh import daily_refresh as refresh
 
-    return refresh(spark, all_feeds(spark, data_dir), fresh_dir(spark, "warehouse"), fresh_dir(spark, "landing"))
+    root = state_dir or fresh_dir(spark, "daily")
+    return refresh(spark, all_feeds(spark, data_dir), f"{root}/warehouse", f"{root}/landing")
 
 
-def incremental_refresh(spark, data_dir):
+def incremental_refresh(spark, data_dir, state_dir: str | None = None):
     """Restartable load of all request and parcel pages into append-only silver tables."""
     from civic_analytics.plans.refresh import incremental_counts, incremental_load
 
     pages = all_feeds(spark, data_dir, ["service_requests", "property_parcels"])
-    store = incremental_load(spark, pages, fresh_dir(spark, "incremental"))
+    store = incremental_load(spark, pages, state_dir or fresh_dir(spark, "incremental"))
     return incremental_counts(store)
 
 
 # ---- streams -------------------------------------------------------------------
 
 
-def _stream_dirs(spark, name):
-    return fresh_dir(spark, f"{name}-store"), fresh_dir(spark, f"{name}-checkpoint")
+def _stream_dirs(spark, name, state_dir):
+    """Where a stream keeps its result and its progress."""
+    root = state_dir or fresh_dir(spark, name)
+    return f"{root}/store", f"{root}/checkpoint"
 
 
-def stream_silver_requests(spark, data_dir):
+def stream_silver_requests(spark, data_dir, state_dir: str | None = None):
     """Silver requests built by a restartable stream over the request pages."""
     from civic_analytics.streaming.pages import stream_silver_requests as run
 
-    store, checkpoint = _stream_dirs(spark, "stream_silver_requests")
+    store, checkpoint = _stream_dirs(spark, "stream_silver_requests", state_dir)
     return run(spark, f"{data_dir.rstrip('/')}/request_pages.parquet", store, checkpoint)
 
 
-def stream_city_request_counts(spark, data_dir):
+def stream_city_request_counts(spark, data_dir, state_dir: str | None = None):
     """Running per-city request and violation counts from the request page stream."""
     from civic_analytics.streaming.pages import stream_city_request_counts as run
 
-    store, checkpoint = _stream_dirs(spark, "stream_city_request_counts")
+    store, checkpoint = _stream_dirs(spark, "stream_city_request_counts", state_dir)
     return run(spark, f"{data_dir.rstrip('/')}/request_pages.parquet", store, checkpoint)
 
 
-def stream_current_requests(spark, data_dir):
+def stream_current_requests(spark, data_dir, state_dir: str | None = None):
     """The current-requests table maintained from the request page stream."""
     from civic_analytics.streaming.pages import stream_current_requests as run
 
-    store, checkpoint = _stream_dirs(spark, "stream_current_requests")
+    store, checkpoint = _stream_dirs(spark, "stream_current_requests", state_dir)
     return run(spark, f"{data_dir.rstrip('/')}/request_pages.parquet", store, checkpoint)
 
 
-def stream_hourly_fetch_window(spark, data_dir):
+def stream_hourly_fetch_window(spark, data_dir, state_dir: str | None = None):
     """Hourly fetched pages and records per feed, with a lateness watermark."""
     from civic_analytics.streaming.pages import stream_hourly_fetch_window as run
 
-    store, checkpoint = _stream_dirs(spark, "stream_hourly_fetch_window")
+    store, checkpoint = _stream_dirs(spark, "stream_hourly_fetch_window", state_dir)
     base = data_dir.rstrip("/")
     sources = {"service_requests": f"{base}/request_pages.parquet",
                "property_parcels": f"{base}/parcel_pages.parquet"}

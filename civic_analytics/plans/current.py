@@ -37,10 +37,9 @@ def _state(versions: DataFrame, key: str, payload: list[str]) -> DataFrame:
     )
 
 
-def merge_states(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """Combine two merge states; associative and commutative, so batch order is free."""
-    both = a.unionByName(b)
-    return both.groupBy(key).agg(
+def merge_states(states: DataFrame, key: str) -> DataFrame:
+    """One merge state per key from those of several batches; the order of batches is free."""
+    return states.groupBy(key).agg(
         F.max("latest").alias("latest"),
         F.min("first_seen_at").alias("first_seen_at"),
         F.max("last_seen_at").alias("last_seen_at"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civic_analytics.functions.text import normalize_key
 from civic_analytics.functions.values import first_attribute
 from civic_analytics.operators.flatten import flatten_features
-from civic_analytics.operators.relational import labelled_counts, null_failures
+from civic_analytics.operators.relational import null_failures
 
 # The declared not-null tests: table -> columns.
 NOT_NULL_TESTS = {
@@ -59,20 +59,35 @@ def check_accepted_values(df: DataFrame, col: str, values=ACCEPTED_STATUSES) ->
     )
 
 
-def table_counts(raw: dict[str, DataFrame], bronze: DataFrame, silver: dict[str, DataFrame]) -> DataFrame:
-    """Labelled row counts of raw (documents), bronze (records per feed) and silver."""
-    raw_part = labelled_counts(raw)
-    names = {
-        "service_requests": "bronze_requests",
-        "property_parcels": "bronze_parcels",
-        "public_safety_facilities": "bronze_facilities",
-    }
-    per_feed = bronze.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
-    feeds = bronze.sparkSession.createDataFrame(list(names.items()), "dataset string, table_name string")
-    bronze_part = feeds.join(F.broadcast(per_feed), "dataset", "left").select(
-        "table_name", F.coalesce("n", F.lit(0)).cast("long").alias("record_count")
-    )
-    return raw_part.unionByName(bronze_part).unionByName(labelled_counts(silver))
+# Labels of each feed's row counts: documents, records, and typed rows where the feed has a silver table.
+COUNTED_TABLES = {
+    "service_requests": ("raw_requests", "bronze_requests", "silver_requests"),
+    "property_parcels": ("raw_parcels", "bronze_parcels", "silver_housing"),
+    "public_safety_facilities": ("raw_facilities", "bronze_facilities", None),
+}
+
+
+def table_counts(docs: DataFrame) -> DataFrame:
+    """``table_name, record_count`` of the raw, bronze and silver tables that ``docs`` make.
+
+    Raw counts accepted documents, bronze the elements of their 'features' arrays, silver
+    those elements that hold an 'attributes' key. One aggregate reads every document once;
+    a feed without documents counts 0.
+    """
+    features = F.try_variant_get("document", "$['features']", "array<variant>")
+    typed = F.filter("features", lambda f: F.try_variant_get(f, "$['attributes']", "variant").isNotNull())
+    sizes = docs.select("dataset", F.inline(F.array(F.struct(features.alias("features"))))).select(
+        "dataset", F.size("features").alias("records"), F.size(typed).alias("typed"))
+    per_feed = sizes.groupBy("dataset").agg(
+        F.array(
+            F.count(F.lit(1)), F.coalesce(F.sum(F.greatest("records", F.lit(0))), F.lit(0)),
+            F.coalesce(F.sum(F.greatest("typed", F.lit(0))), F.lit(0)),
+        ).alias("counts"))
+    labels = [(dataset, layer, name) for dataset, names in COUNTED_TABLES.items()
+              for layer, name in enumerate(names) if name]
+    tables = docs.sparkSession.createDataFrame(labels, "dataset string, layer int, table_name string")
+    return tables.join(F.broadcast(per_feed), "dataset", "left").select(
+        "table_name", F.coalesce(F.col("counts")[F.col("layer")], F.lit(0)).cast("long").alias("record_count"))
 
 
 def sample_attributes(records: DataFrame) -> DataFrame:

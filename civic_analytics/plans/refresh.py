@@ -1,9 +1,8 @@
 """Refresh jobs: the daily full refresh, the restartable incremental load and
 the upserts that keep the current-state tables.
 
-State that must survive a stop is written as committed versions or batches
-(``sources.tables``): rows and the ledger of processed page ids are written
-together and count only once their commit marker exists. A stop at any
+State that must survive a stop is written as runs of a ``TableLog``: rows and the
+ids of the pages they come from are written together and count only once they are committed. A stop at any
 point therefore loses nothing and counts nothing twice; the next run simply
 redoes the uncommitted step.
 """
@@ -15,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civic_analytics.operators.relational import labelled_counts
 from civic_analytics.plans import current as cur
 from civic_analytics.plans import marts
 from civic_analytics.plans import quality as qa
@@ -26,11 +26,9 @@ from civic_analytics.sources.pages import (
     exclude_keys,
     spread_for_parsing,
 )
-from civic_analytics.sources.snapshots import land_snapshots, load_raw_snapshots
+from civic_analytics.sources.snapshots import LANDED_SCHEMA, land_snapshots, load_raw_snapshots
 from civic_analytics.sources.tables import (
-    AppendOnlyTable,
-    BucketedState,
-    VersionedTable,
+    TableLog,
     read_table,
     replace_table,
     write_tables,
@@ -53,88 +51,75 @@ def run_timestamp() -> Column:
 # ---- current-state upserts -----------------------------------------------------
 
 
-STATE_KIND, PAGE_KIND = "state", "page"
+def _merge_versions(spark: SparkSession, versions: DataFrame, path: str, key: str, state_of) -> None:
+    """Add what a batch of versions changes to the log of merge states at ``path``.
 
-
-def _upsert(spark: SparkSession, versions: DataFrame, path: str, key: str, state_of, merge) -> BucketedState:
-    """Merge a batch of versions into the bucketed state at ``path``.
-
-    Only keyed rows enter the state; rows with a NULL key are set aside in
-    an append-only table with their own page ledger. Pages already in a
-    bucket's ledger are skipped there, so a replayed batch adds nothing.
+    The batch's own state, its rows without a key and the ids of its pages are committed together; nothing that is
+    stored already is read for it but page ids, and pages merged before are skipped.
     """
-    table = BucketedState(spark, f"{path}/state")
+    log = TableLog(spark, path)
     # several outputs are written from the batch: parse its pages once
-    batch = reused(versions.withColumn("bucket", table.bucket_of(F.col(key))))
-    keyed = batch.where(F.col(key).isNotNull())
-
-    unkeyed_store = AppendOnlyTable(spark, f"{path}/unkeyed")
-    unkeyed = exclude_keys(batch.where(F.col(key).isNull()).drop("bucket"), unkeyed_store.read("pages"))
-    if not unkeyed.isEmpty():
-        unkeyed_store.append({"rows": unkeyed, "pages": unkeyed.select("page_id").distinct()})
-
-    # at most one row per bucket: broadcast, and the scans below read only
-    # the touched bucket folders (dynamic partition pruning)
-    touched = keyed.select("bucket").distinct()
-    existing = table.read_all()
-    if existing is not None:
-        old = existing.join(F.broadcast(touched), "bucket", "left_semi")
-        seen = old.where(F.col("kind") == PAGE_KIND).select("bucket", "page_id")
-        keyed = keyed.join(seen, ["bucket", "page_id"], "left_anti")
-    fresh_state = state_of(keyed).withColumn("bucket", table.bucket_of(F.col(key)))
-    if existing is not None:
-        old_state = old.where(F.col("kind") == STATE_KIND).select(*fresh_state.columns)
-        old_pages = old.where(F.col("kind") == PAGE_KIND).select("bucket", "page_id")
-        state = merge(old_state.drop("bucket"), fresh_state.drop("bucket"), key).withColumn(
-            "bucket", table.bucket_of(F.col(key)))
-        pages = old_pages.unionByName(keyed.select("bucket", "page_id")).distinct()
-    else:
-        state, pages = fresh_state, keyed.select("bucket", "page_id").distinct()
-    rows = state.withColumn("kind", F.lit(STATE_KIND)).withColumn("page_id", F.lit(None).cast("long")).unionByName(
-        pages.withColumn("kind", F.lit(PAGE_KIND)), allowMissingColumns=True)
-    # rows that read the buckets they replace are materialized first
-    table.write_buckets(rows if existing is None else reused(rows))
-    return table
-
-
-def read_state(spark: SparkSession, path: str, empty_state: DataFrame) -> DataFrame:
-    """The state rows stored at ``path`` (``empty_state`` gives the schema when none are)."""
-    stored = BucketedState(spark, f"{path}/state").read_all()
-    if stored is None:
-        return empty_state
-    return stored.where(F.col("kind") == STATE_KIND).select(*empty_state.columns)
+    fresh = exclude_keys(reused(versions), log.read("pages"))
+    pages = fresh.select("page_id").distinct()
+    if not pages.isEmpty():
+        log.append({"state": state_of(fresh), "unkeyed": fresh.where(F.col(key).isNull()), "pages": pages})
+    log.compact({"state": lambda states: cur.merge_states(states, key), "unkeyed": lambda rows: rows, "pages": lambda ids: ids})
+
+
+def _merged_state(spark: SparkSession, path: str, key: str, empty: DataFrame) -> DataFrame:
+    """One merge state per key from all stored batches."""
+    return cur.merge_states(TableLog(spark, path).read("state", empty.schema), key)
 
 
 def read_current_requests(spark: SparkSession, path: str, versions_schema) -> DataFrame:
     """The stored current-requests table."""
     empty = cur.request_state(spark.createDataFrame([], versions_schema))
-    return cur.current_requests_from_state(read_state(spark, path, empty))
+    return cur.current_requests_from_state(_merged_state(spark, path, "request_id", empty))
 
 
 def upsert_current_requests(spark: SparkSession, versions: DataFrame, path: str) -> DataFrame:
     """Merge a batch of request versions into the stored current-requests table.
 
-    ``versions`` are silver rows with ``page_id, position, fetched_at``.
+    ``versions`` are silver rows with ``page_id, position, fetched_at``, of whole pages.
     Pages already merged are skipped, rows with a NULL id are set aside, and
     the merge is order-free, so any batching of the same pages ends in the
-    same table. Only the hash buckets a batch touches are rewritten.
+    same table. A batch writes its own rows only; small batches are merged from time to time.
     """
-    _upsert(spark, versions, path, "request_id", cur.request_state, cur.merge_states)
+    _merge_versions(spark, versions, path, "request_id", cur.request_state)
     return read_current_requests(spark, path, versions.schema)
 
 
 def upsert_current_parcels(spark: SparkSession, versions: DataFrame, path: str) -> DataFrame:
     """Merge a batch of parcel versions into the stored current-parcels table."""
-    _upsert(spark, versions, path, "parcel_id", cur.parcel_state, cur.merge_states)
+    _merge_versions(spark, versions, path, "parcel_id", cur.parcel_state)
     empty = cur.parcel_state(spark.createDataFrame([], versions.schema))
-    return cur.current_parcels_from_state(read_state(spark, path, empty))
+    return cur.current_parcels_from_state(_merged_state(spark, path, "parcel_id", empty))
+
+
+# ---- landing ---------------------------------------------------------------------
+
+
+def land_new_pages(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
+    """Land accepted pages as snapshot files under ``<root>/files`` and return the manifest of all that are there.
+
+    The manifest under ``<root>/manifest`` also remembers rejected pages, so a later run
+    reads the bodies of new pages only. Without any, it writes nothing. A run that was stopped keeps the files it wrote, and
+    the next one enters them in the manifest. Columns: ``dataset, page_id, source_file_name, written``.
+    """
+    manifest = TableLog(spark, f"{root}/manifest")
+    new = exclude_keys(distinct_pages(pages), manifest.read("pages"))
+    ids = new.select("page_id")
+    if not ids.isEmpty():
+        accepted = classify_responses(new).where(F.col("outcome") == "ok").select("dataset", "page_id", "fetched_at", "body")
+        manifest.append({"landed": land_snapshots(accepted, f"{root}/files"), "pages": ids})
+    return manifest.read("landed", LANDED_SCHEMA)
 
 
 # ---- incremental load ----------------------------------------------------------
 
 
 def incremental_load(spark: SparkSession, batch_pages: DataFrame, root: str,
-                     loaded_at: Column | None = None) -> AppendOnlyTable:
+                     loaded_at: Column | None = None) -> TableLog:
     """Append one batch of page rows to the stored silver tables.
 
     ``batch_pages`` has the page columns and ``dataset``. Pages whose ids are
@@ -142,9 +127,11 @@ def incremental_load(spark: SparkSession, batch_pages: DataFrame, root: str,
     arrives twice adds nothing. The batch's silver rows and its page ids are
     committed together.
     """
-    store = AppendOnlyTable(spark, root)
+    store = TableLog(spark, root)
     done = store.read("pages")
     batch = exclude_keys(distinct_pages(batch_pages), done)
+    if batch.select("page_id").isEmpty():
+        return store
     loaded_at = loaded_at if loaded_at is not None else run_timestamp()
     docs = reused(accepted_documents(batch))
     req = silver_requests(docs.where(F.col("dataset") == "service_requests"), loaded_at, keep_versions=True)
@@ -157,16 +144,9 @@ def incremental_load(spark: SparkSession, batch_pages: DataFrame, root: str,
     return store
 
 
-def incremental_counts(store: AppendOnlyTable) -> DataFrame:
+def incremental_counts(store: TableLog) -> DataFrame:
     """Final stored row counts of both silver tables."""
-    spark = store.spark
-    from civic_analytics.operators.relational import labelled_counts
-
-    parts = {}
-    for name in ("silver_requests", "silver_housing"):
-        t = store.read(name)
-        parts[name] = t if t is not None else spark.createDataFrame([], "x int")
-    return labelled_counts(parts)
+    return labelled_counts({name: store.read(name, "source_file_name string") for name in ("silver_requests", "silver_housing")})
 
 
 # ---- daily full refresh ----------------------------------------------------------
@@ -217,8 +197,6 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, warehouse: str, landing
     tests = qa.not_null_tests({"silver_requests": r, **stored_gold})
     replace_table(tests, f"{wh}/not_null_tests")
 
-    from civic_analytics.operators.relational import labelled_counts
-
     counted = {name: raw[d] for d, name in RAW_TABLES.items()}
     counted.update({"silver_requests": r, "silver_housing": h})
     counted.update(stored_gold)

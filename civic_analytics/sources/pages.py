@@ -44,10 +44,14 @@ def read_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def place() -> Column:
+    """The file and row that a page is read from, to tell copies of a page apart."""
+    return F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE)
+
+
 def read_feed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """Pages of one feed with a ``dataset`` column and their place in the stored table."""
-    place = F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE)
-    return read_pages(spark, data_dir, FEED_TABLES[dataset]).select(F.lit(dataset).alias("dataset"), *PAGE_COLUMNS, place)
+    return read_pages(spark, data_dir, FEED_TABLES[dataset]).select(F.lit(dataset).alias("dataset"), *PAGE_COLUMNS, place())
 
 
 def with_dataset(pages: DataFrame, dataset: str) -> DataFrame:
@@ -125,8 +129,7 @@ def distinct_pages(pages: DataFrame, key: str = "page_id", limit: int = REPEATED
     repeat, and where the first copy of each lies, is found from keys and places alone.
     That short list is broadcast to drop the other copies during the one scan
     that reads the bodies, which are never shuffled. A list of more than ``limit`` ids is
-    broadcast in slices of about that size. Pages without a place, such as the batches of a
-    stream, are compared by id in a shuffle.
+    broadcast in slices of about that size. Pages without a place are compared by id in a shuffle.
     """
     if PLACE not in pages.columns:
         return pages.dropDuplicates([key])
@@ -142,10 +145,6 @@ def distinct_pages(pages: DataFrame, key: str = "page_id", limit: int = REPEATED
     return pages.drop(PLACE)
 
 
-#: Stands behind each body while it is parsed.
-END_MARKER = "~end~"
-
-
 def classify_responses(pages: DataFrame) -> DataFrame:
     """Add ``document`` (parsed body), ``outcome`` and ``excerpt``.
 
@@ -157,15 +156,19 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     # Parse each body once. The parse sits behind a one-row generator so the
     # optimizer cannot copy it into every filter and projection that reads
     # the document (which would parse a 100 KB body several times per row).
-    # A marker behind the body shows that it is one complete value and nothing follows.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARKER}"]')))
-    parsed = pages.select("*", F.inline(F.array(F.struct(wrapped.alias("_wrapped")))))
+    # A marker behind the body shows that it is one complete value and nothing follows. The marker
+    # is the body's own digest, so no body can hold it.
+    marked = F.struct(
+        F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), F.md5("body"), F.lit('"]'))).alias("_wrapped"),
+        F.md5("body").alias("_marker"),
+    )
+    parsed = pages.select("*", F.inline(F.array(marked)))
     doc = F.when(
-        (F.try_variant_get("_wrapped", "$[1]", "string") == END_MARKER)
+        (F.try_variant_get("_wrapped", "$[1]", "string") == F.col("_marker"))
         & F.try_variant_get("_wrapped", "$[2]", "variant").isNull(),
         F.try_variant_get("_wrapped", "$[0]", "variant"),
     )
-    with_doc = parsed.withColumn("document", doc).drop("_wrapped")
+    with_doc = parsed.withColumn("document", doc).drop("_wrapped", "_marker")
     outcome = (
         F.when(F.col("url").isNull() | (F.col("url") == ""), "missing_url")
         .when(F.col("status_code").isNull() | (F.col("status_code") != 200), "http_error")

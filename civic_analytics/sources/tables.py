@@ -1,28 +1,31 @@
-"""Stored tables: full replacement, reads, and committed versions.
+"""Stored tables: whole replacements, appended batches and merged state.
 
-Parquet folders on any Hadoop-compatible path. ``replace_table`` is the
-full refresh used by every layer. ``VersionedTable`` keeps numbered
-versions and trusts only those carrying a commit marker, written after all
-their parts, so a job stopped mid-write leaves the previous version in
-force; it backs the merged current-state tables and restartable loads.
+Parquet folders on any Hadoop-compatible path. Every table is a log of runs (``TableLog``).
+A run is written to a folder of its own that no earlier write has used, and counts only once its name stands in the
+log, after all its parts are complete. Nothing is overwritten or deleted, so a job stopped
+at any step leaves the table as it was, and readers keep the files they started with.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """``CREATE OR REPLACE TABLE``: overwrite the folder with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return what is stored there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table."""
-    replace_table(df, path)
-    return read_table(df.sparkSession, path, schema=df.schema)
+def replace_table(df: DataFrame, path: str) -> None:
+    """``CREATE OR REPLACE TABLE``: make ``df`` the content of the table at ``path``."""
+    TableLog(df.sparkSession, path).replace({"rows": df})
 
 
 def write_tables(tables: dict[str, DataFrame], parallel: int = 4) -> None:
@@ -31,8 +34,6 @@ def write_tables(tables: dict[str, DataFrame], parallel: int = 4) -> None:
     Spark runs jobs from different threads side by side, so small writes
     overlap instead of queueing; any failure is raised after all finish.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
         futures = [pool.submit(replace_table, df, path) for path, df in tables.items()]
     for f in futures:
@@ -40,13 +41,14 @@ def write_tables(tables: dict[str, DataFrame], parallel: int = 4) -> None:
 
 
 def read_table(spark: SparkSession, path: str, columns=None, schema=None) -> DataFrame:
-    """Scan a stored table, optionally with a column list (pruned at the scan).
+    """The current content of a table, optionally with a column list (pruned at the scan).
 
     With the ``schema`` it was written with, no job is spent reading file
     footers to infer it.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(path)
+    df = TableLog(spark, path).read("rows", schema)
+    if df is None:
+        raise FileNotFoundError(f"no table is stored at {path}")
     return df.select(*columns) if columns else df
 
 
@@ -70,128 +72,88 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    fs, p, _ = _hadoop_fs(spark, path)
-    return bool(fs.exists(p))
-
-
-COMMIT_MARKER = "_COMMITTED"
-
+class Run(NamedTuple):
+    """A committed folder and the writes, by number, whose content it holds."""
 
-def mark_committed(spark: SparkSession, folder: str) -> None:
-    """Create the empty marker file that makes a written folder count."""
-    fs, p, jvm = _hadoop_fs(spark, f"{folder}/{COMMIT_MARKER}")
-    fs.create(p, True).close()
+    first: int
+    last: int
+    folder: str
 
 
-def committed_parts(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of sub-folders ``<prefix>=<n>`` that carry a commit marker."""
-    out = []
-    for name in list_children(spark, path):
-        m = re.fullmatch(re.escape(prefix) + r"=(\d+)", name)
-        if m and path_exists(spark, f"{path}/{name}/{COMMIT_MARKER}"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+class TableLog:
+    """A table of named parts that change together, as a log of runs under ``path``.
 
+    ``append`` adds a run, ``replace`` adds one that takes the place of all before it, and ``compact`` one
+    that takes the place of several small ones. Run folders are called ``run=<first>-<last>-<id>``; the empty file
+    of the same name in ``_log`` commits them. Where runs overlap, the wider one is read.
 
-class _Parts:
-    """Folders ``<path>/<prefix>=<n>/<part>``; a folder counts once its marker exists.
-
-    All parts of one number are written first and the marker last, so
-    several tables (rows and the ledger of processed pages) change together
-    or not at all. A stop before the marker leaves the folder ignored, and
-    the next run writes the same number again.
+    One writer at a time may change a table; any number may read it meanwhile. Folders that
+    are no longer read stay until the storage's own retention removes them.
     """
 
-    prefix = "part"
+    #: So many runs of about equal size are merged into one.
+    FAN_IN = 8
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def numbers(self) -> list[int]:
-        return committed_parts(self.spark, self.path, self.prefix)
+    def runs(self) -> list[Run]:
+        """The runs that make up the table, oldest first."""
+        named = (re.fullmatch(r"run=(\d+)-(\d+)-\w+", name) for name in list_children(self.spark, f"{self.path}/_log"))
+        committed = [Run(int(m[1]), int(m[2]), m[0]) for m in named if m]
+        live: list[Run] = []
+        for run in sorted(committed, key=lambda r: (-r.last, r.first, r.folder)):
+            if not live or run.last < live[-1].first:
+                live.append(run)
+        return live[::-1]
 
     def _next(self) -> int:
-        n = self.numbers()
-        return (n[-1] if n else 0) + 1
+        runs = self.runs()
+        return runs[-1].last + 1 if runs else 1
 
-    def _write(self, n: int, parts: dict[str, DataFrame]) -> int:
-        folder = f"{self.path}/{self.prefix}={n}"
+    def _commit(self, first: int, last: int, parts: dict[str, DataFrame]) -> None:
+        folder = f"run={first}-{last}-{uuid.uuid4().hex[:12]}"
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        mark_committed(self.spark, folder)
-        return n
-
-
-class VersionedTable(_Parts):
-    """Whole versions: each commit replaces the table by a new version.
-
-    Readers take the highest committed version.
-    """
+            df.write.parquet(f"{self.path}/{folder}/{name}")
+        fs, marker, _ = _hadoop_fs(self.spark, f"{self.path}/_log/{folder}")
+        fs.create(marker, False).close()
 
-    prefix = "version"
+    def append(self, parts: dict[str, DataFrame]) -> None:
+        """Add rows to the parts."""
+        n = self._next()
+        self._commit(n, n, parts)
 
-    def current_version(self) -> int | None:
-        v = self.numbers()
-        return v[-1] if v else None
+    def replace(self, parts: dict[str, DataFrame]) -> None:
+        """Make these the whole content of the parts."""
+        self._commit(1, self._next(), parts)
 
-    def read(self, part: str, schema=None) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path}/version={v}/{part}")
-
-    def commit(self, parts: dict[str, DataFrame]) -> int:
-        return self._write(self._next(), parts)
-
-
-class AppendOnlyTable(_Parts):
-    """Committed batches that together make the table; a load appends a batch."""
-
-    prefix = "batch"
+    def _read(self, runs: list[Run], part: str, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[f"{self.path}/{run.folder}/{part}" for run in runs])
 
     def read(self, part: str, schema=None) -> DataFrame | None:
-        b = self.numbers()
-        if not b:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*[f"{self.path}/batch={n}/{part}" for n in b])
-
-    def append(self, parts: dict[str, DataFrame]) -> int:
-        return self._write(self._next(), parts)
-
-
-class BucketedState:
-    """Keyed merge state kept in hash buckets ``<path>/bucket=<b>``.
-
-    Each bucket folder holds the state rows of its keys and the ledger of
-    page ids already merged into them (``kind`` tells them apart), so a
-    bucket's rows and ledger are always replaced together. A merge writes
-    only the buckets its batch touches, with dynamic partition overwrite:
-    the cost of a batch follows the batch, not the whole state. A stop
-    before the write commits leaves every bucket as it was; a stop during
-    the commit leaves each bucket either old or new, and a rerun skips the
-    pages a bucket's ledger already holds.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def bucket_of(self, key):
-        from pyspark.sql import functions as F
-
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return any(name.startswith("bucket=") for name in list_children(self.spark, self.path))
-
-    def read_all(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path) if self.exists() else None
-
-    def write_buckets(self, rows: DataFrame) -> None:
-        """Replace exactly the buckets present in ``rows``, one writer per bucket."""
-        (rows.repartition(self.buckets, "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        """The rows of a part over all runs; without any run an empty table of the ``schema``, or None."""
+        runs = self.runs()
+        if runs:
+            return self._read(runs, part, schema)
+        return None if schema is None else self.spark.createDataFrame([], schema)
+
+    def compact(self, merges: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Merge the newest runs where ``FAN_IN`` of about equal size have come together.
+
+        ``merges`` says for every part how the rows of several runs become one run. Each row is
+        rewritten once per power of ``FAN_IN`` of batches, so a batch costs little more than itself.
+        """
+        while True:
+            runs = self.runs()
+            size = 1
+            while runs and runs[-1].last - runs[-1].first + 1 >= size * self.FAN_IN:
+                size *= self.FAN_IN
+            alike = 0
+            while alike < len(runs) and runs[-1 - alike].last - runs[-1 - alike].first + 1 < size * self.FAN_IN:
+                alike += 1
+            if alike < self.FAN_IN:
+                return
+            some = runs[-alike:]
+            self._commit(some[0].first, some[-1].last, {part: merge(self._read(some, part)) for part, merge in merges.items()})

@@ -28,8 +28,9 @@ from civic_analytics.sources.pages import (
     distinct_pages,
     exclude_keys,
     payload_record_count,
+    place,
 )
-from civic_analytics.sources.tables import AppendOnlyTable, VersionedTable, is_folder
+from civic_analytics.sources.tables import TableLog, is_folder
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -56,7 +57,7 @@ def page_stream(spark: SparkSession, source: str, dataset: str, files_per_batch:
         reader = reader.option("pathGlobFilter", pattern)
     else:
         folder = source
-    return reader.parquet(folder).withColumn("dataset", F.lit(dataset))
+    return reader.parquet(folder).select("*", F.lit(dataset).alias("dataset"), place())
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -78,8 +79,10 @@ def silver_requests_sink(store_path: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        store = AppendOnlyTable(spark, store_path)
+        store = TableLog(spark, store_path)
         fresh = _new_pages(batch, store.read("pages"))
+        if fresh.select("page_id").isEmpty():
+            return
         checked = classify_responses(fresh)
         rows = silver_requests(accepted_documents(fresh), run_timestamp())
         store.append({
@@ -97,35 +100,32 @@ def stream_silver_requests(spark: SparkSession, source: str, store_path: str, ch
     """Run the request-page stream to the end of its input; return stored silver rows."""
     _run(page_stream(spark, source, "service_requests", files_per_batch), checkpoint,
          silver_requests_sink(store_path))
-    rows = AppendOnlyTable(spark, store_path).read("silver_requests")
-    return rows.drop("loaded_at")
+    return TableLog(spark, store_path).read("silver_requests", silver_requests_schema(spark)).drop("loaded_at")
+
+
+def _total_counts(counts: DataFrame) -> DataFrame:
+    """One row per city from the counts of several batches."""
+    return counts.groupBy("city").agg(
+        F.sum("total_311_requests").alias("total_311_requests"),
+        F.sum("total_property_violations").alias("total_property_violations"),
+    )
 
 
 def city_counts_sink(store_path: str):
-    """``foreachBatch`` handler adding a batch's per-city counts to the stored totals."""
+    """``foreachBatch`` handler adding a batch's per-city counts; reading sums them."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, store_path)
-        ledger = table.read("pages")
-        fresh = _new_pages(batch, ledger)
+        table = TableLog(batch.sparkSession, store_path)
+        fresh = _new_pages(batch, table.read("pages"))
+        if fresh.select("page_id").isEmpty():
+            return
         r = silver_requests(accepted_documents(fresh))
         counts = r.where(non_blank("city")).groupBy(normalize_key("city").alias("city")).agg(
             F.count(F.lit(1)).alias("total_311_requests"),
             F.count_if(matches_category("request_type")).alias("total_property_violations"),
         )
-        old = table.read("counts")
-        if old is not None:
-            counts = counts.unionByName(old).groupBy("city").agg(
-                F.sum("total_311_requests").alias("total_311_requests"),
-                F.sum("total_property_violations").alias("total_property_violations"),
-            )
-        pages = fresh.select("page_id")
-        if ledger is not None:
-            pages = pages.unionByName(ledger)
-        table.commit({"counts": counts.select(
-            "city", F.col("total_311_requests").cast("long"), F.col("total_property_violations").cast("long")
-        ), "pages": pages})
+        table.append({"counts": counts, "pages": fresh.select("page_id")})
+        table.compact({"counts": _total_counts, "pages": lambda ids: ids})
 
     return handle
 
@@ -135,8 +135,8 @@ def stream_city_request_counts(spark: SparkSession, source: str, store_path: str
     """Running per-city request and violation counts; state survives restarts."""
     _run(page_stream(spark, source, "service_requests", files_per_batch), checkpoint,
          city_counts_sink(store_path))
-    return VersionedTable(spark, store_path).read(
-        "counts", "city string, total_311_requests long, total_property_violations long")
+    return _total_counts(TableLog(spark, store_path).read(
+        "counts", "city string, total_311_requests long, total_property_violations long"))
 
 
 def current_requests_sink(store_path: str):
@@ -155,13 +155,13 @@ def stream_current_requests(spark: SparkSession, source: str, store_path: str, c
     """Maintain the current-requests table from the page stream."""
     _run(page_stream(spark, source, "service_requests", files_per_batch), checkpoint,
          current_requests_sink(store_path))
-    return read_current_requests(spark, store_path, silver_requests_schema_with_versions(spark))
+    return read_current_requests(spark, store_path, silver_requests_schema(spark, keep_versions=True))
 
 
-def silver_requests_schema_with_versions(spark: SparkSession) -> T.StructType:
-    """Schema of silver request rows with their version columns."""
+def silver_requests_schema(spark: SparkSession, keep_versions: bool = False) -> T.StructType:
+    """Schema of silver request rows, with their version columns if asked."""
     empty = spark.createDataFrame([], PAGE_SCHEMA).withColumn("dataset", F.lit("service_requests"))
-    return silver_requests(accepted_documents(empty), keep_versions=True).schema
+    return silver_requests(accepted_documents(empty), keep_versions=keep_versions).schema
 
 
 def wall_clock(at: str) -> Column:
@@ -204,13 +204,13 @@ def hourly_sink(store_path: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = VersionedTable(spark, store_path)
+        table = TableLog(spark, store_path)
         old = table.read("windows")
         rows = batch
         if old is not None:
             keys = ["dataset", "window_start"]
             rows = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.commit({"windows": rows})
+        table.replace({"windows": rows})
 
     return handle
 
@@ -234,7 +234,7 @@ def stream_hourly_fetch_window(spark: SparkSession, sources: dict[str, str], sto
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return VersionedTable(spark, store_path).read("windows", HOURLY_SCHEMA)
+    return TableLog(spark, store_path).read("windows", HOURLY_SCHEMA)
 
 
 __all__ = [
