@@ -20,10 +20,11 @@ from civic_analytics.plans import current as cur
 from civic_analytics.plans import dashboard as dash
 from civic_analytics.plans import ingestion as ing
 from civic_analytics.plans import marts
+from civic_analytics.plans import property as prop
 from civic_analytics.plans import quality as qa
 from civic_analytics.plans.layers import housing_silver, requests_silver
 from civic_analytics.sources.fetch import fetch_feeds as fetch
-from civic_analytics.sources.fetch import http_transport
+from civic_analytics.sources.fetch import http_transport, newest_responses, recorded_transport
 from civic_analytics.sources.pages import accepted_documents, all_feeds, read_pages
 from civic_analytics.sources.pages import validate_responses as classify
 from civic_analytics.sources.tables import publish
@@ -226,6 +227,11 @@ def fetch_health_daily(spark, data_dir):
     return ing.fetch_health_daily(all_feeds(spark, data_dir))
 
 
+def fetch_recovery(spark, data_dir):
+    """Every failed page with the next good fetch of the same page, or none while it is still missing."""
+    return ing.fetch_recovery(all_feeds(spark, data_dir))
+
+
 # ---- quality -------------------------------------------------------------------
 
 
@@ -370,6 +376,32 @@ def resolution_time_by_type(spark, data_dir):
     return cur.resolution_time_by_type(_requests_now(spark, data_dir))
 
 
+def backlog_trend_by_city(spark, data_dir):
+    """Requests opened, closed and open per city and day."""
+    return cur.backlog_trend_by_city(_requests_now(spark, data_dir))
+
+
+def closure_curve_by_type(spark, data_dir):
+    """The share of requests still open after each number of days, per request type."""
+    return cur.closure_curve_by_type(_requests_now(spark, data_dir))
+
+
+def parcel_history(spark, data_dir):
+    """Every state of every parcel with the period it held, stored as a table."""
+    return _stored(spark, prop.parcel_history(_parcel_versions(spark, data_dir)), "parcel_history")
+
+
+def parcel_request_activity(spark, data_dir):
+    """Service requests and violations at the address of every current parcel."""
+    return prop.parcel_request_activity(_parcels_now(spark, data_dir), _requests_now(spark, data_dir))
+
+
+def assessment_ratio_study(spark, data_dir):
+    """Appraisals against sale prices per land use: median ratio, dispersion and price bias."""
+    return prop.assessment_ratio_study(
+        reused(_parcels_now(spark, data_dir).select("land_use_description", "total_appraised_value", "sale_price")))
+
+
 def owner_portfolios(spark, data_dir):
     """The twenty owners with the most current parcels and their total value."""
     return cur.owner_portfolios(_parcels_now(spark, data_dir))
@@ -394,6 +426,13 @@ def fetch_feeds(spark, data_dir, transport=http_transport):
     return _stored(spark, fetch(read_pages(spark, data_dir, "feed_endpoints"), transport), "fetched")
 
 
+def fetch_feeds_replay(spark, data_dir):
+    """Fetch every enabled endpoint from its newest recorded response instead of the network."""
+    recorded = fresh_dir(spark, "recorded-responses")
+    publish(newest_responses(read_pages(spark, data_dir, "feed_endpoints"), all_feeds(spark, data_dir)), recorded)
+    return fetch_feeds(spark, data_dir, recorded_transport(recorded)).drop("fetched_at")
+
+
 def land_snapshots(spark, data_dir, state_dir: str | None = None):
     """Land every accepted page of the three feeds as a snapshot file; returns the manifest."""
     from civic_analytics.plans.refresh import land_new_pages

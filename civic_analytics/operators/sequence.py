@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civic_analytics.sources.workspace import work_root
+from civic_analytics.sources.workspace import reused, work_root
 
 _PART = "_seq_part"
 
@@ -78,8 +78,8 @@ def sequence_scan(df: DataFrame, keys: list[str], order: list[str], lag: list[st
 
     Adds ``is_first`` (first row of its key), ``prev_<c>`` for each column in
     ``lag`` (value of the previous row of the same key, NULL for the first),
-    and, with ``running`` (a boolean column), ``running_count``: the number
-    of rows up to and including this one, within the key, where it is true.
+    and, with ``running`` (a boolean or whole-number column), ``running_count``: its sum
+    over the rows up to and including this one, within the key; a true value counts 1.
     Keys must not be NULL. Rows come back range-partitioned by key and order.
     """
     spark = df.sparkSession
@@ -289,3 +289,52 @@ def sequence_segments(df: DataFrame, keys: list[str], order: list[str], col: str
     ).withColumn("segment", F.col("_seq_run") + F.when(continues, adjust).otherwise(F.lit(0)))
     drop = [c for c in out.columns if c.startswith("_seq_") or c.startswith("_carry_") or c == "_first_true"]
     return out.drop(*drop)
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the latest value of ``value`` that is not NULL, up to and including each row of its key.
+
+    Rows are range-partitioned on ``(key, order)``, so the rows of a hot key are split over many tasks. Each
+    partition is filled on its own; what its first key carries over from the partitions before comes from a
+    summary of one row per partition. ``order`` must be total, and keys must not be NULL.
+    """
+    spark = df.sparkSession
+    n = partitions or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    # range bounds are sampled per execution, and two branches must see the same partitions
+    split = reused(df.repartitionByRange(n, *keys, *order).withColumn(_PART, F.spark_partition_id()))
+    so_far = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = split.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
+
+    ordered = F.struct(*keys, *order)
+    tails = split.groupBy(_PART).agg(F.max(F.struct(*keys)).alias("_tail"))
+    values = split.join(F.broadcast(tails), _PART).where(F.struct(*keys) == F.col("_tail")).where(F.col(value).isNotNull())
+    last = values.groupBy(_PART).agg(F.max_by(value, ordered).alias("_value"))
+    by_part = Window.orderBy(_PART)
+    same_key = Window.partitionBy("_tail").orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
+    carry = (
+        tails.join(last, _PART, "left").withColumn("_value", F.last("_value", ignorenulls=True).over(same_key))
+        .select(_PART, F.lag("_tail").over(by_part).alias("_carry_key"), F.lag("_value").over(by_part).alias("_carry"))
+    )
+    continued = F.when(F.struct(*keys) == F.col("_carry_key"), F.col("_carry"))
+    return filled.join(F.broadcast(carry), _PART, "left").withColumn(name, F.coalesce(name, continued)).drop(
+        _PART, "_carry_key", "_carry")
+
+
+def exact_medians(df: DataFrame, keys: list[str], value: str, count: str, partitions: int | None = None) -> DataFrame:
+    """The exact median of each key, as ``keys, median``, without gathering a key in one task.
+
+    ``df`` holds each distinct ``value`` of a key once, with the number of rows that have it in ``count``. The values
+    are put in order by ``sequence_scan``; with an even number of rows the median is the mean of the middle two.
+    """
+    totals = df.groupBy(*keys).agg(F.sum(count).alias("_rows"))
+    placed = sequence_scan(df.select(*keys, value, count), keys, [value], running=count, partitions=partitions)
+    lower, upper = F.floor((F.col("_rows") + 1) / 2), F.floor(F.col("_rows") / 2) + 1
+
+    def at(place):
+        reached = (F.col("running_count") >= place) & (F.col("running_count") - F.col(count) < place)
+        return F.max(F.when(reached, F.col(value)))
+
+    return placed.join(totals, keys).groupBy(*keys).agg(((at(lower) + at(upper)) / 2).alias("median"))

@@ -14,7 +14,7 @@ batches in any order gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import is_blank, matches_category, non_blank, normalize_key, trim_spaces
@@ -139,11 +139,14 @@ def city_operations_summary_current(requests_now: DataFrame, parcels_now: DataFr
     return city_operations_summary(requests_now, parcels_now)
 
 
+def is_open(status: str = "status") -> Column:
+    """Whether a request is open: its status is not 'CLOSED' after trim and upper, or missing."""
+    return F.coalesce(F.upper(trim_spaces(status)) != F.lit("CLOSED"), F.lit(True))
+
+
 def open_backlog_by_city(requests_now: DataFrame) -> DataFrame:
-    """Open requests per city (status not 'CLOSED' after trim and upper) and the oldest opening."""
-    open_rows = requests_now.where(non_blank("city")).where(
-        F.coalesce(F.upper(trim_spaces("status")) != F.lit("CLOSED"), F.lit(True))
-    )
+    """Open requests per city and the oldest opening."""
+    open_rows = requests_now.where(non_blank("city") & is_open())
     return open_rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("open_requests"), F.min("date_time_opened").alias("oldest_opened")
     )
@@ -163,9 +166,7 @@ def request_backlog_aging(requests_now: DataFrame) -> DataFrame:
     Returns ``city, age_bucket, open_requests``.
     """
     as_of = requests_now.agg(F.max("last_seen_at")).first()[0]
-    open_rows = requests_now.where(non_blank("city")).where(
-        F.coalesce(F.upper(trim_spaces("status")) != F.lit("CLOSED"), F.lit(True))
-    )
+    open_rows = requests_now.where(non_blank("city") & is_open())
     # passed as text: a datetime literal would be read in the session zone
     as_of_col = F.lit(None if as_of is None else as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     days = F.floor(elapsed_seconds(F.col("date_time_opened"), as_of_col) / F.lit(86400.0))
@@ -178,6 +179,47 @@ def request_backlog_aging(requests_now: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("open_requests"))
 
 
+def backlog_trend_by_city(requests_now: DataFrame) -> DataFrame:
+    """Requests opened and closed per city and day, and how many were then open.
+
+    Requests without an opening time are left out, and closed ones without a closing time or with one before the
+    opening. Both events are counted per city and day first, so the running balance walks
+    over at most one row per day of a city.
+    """
+    closed_at = F.when(~is_open(), F.col("date_time_closed"))
+    rows = requests_now.where(non_blank("city") & F.col("date_time_opened").isNotNull()).where(
+        is_open() | F.coalesce(F.col("date_time_closed") >= F.col("date_time_opened"), F.lit(False)))
+    events = rows.select("city", F.inline(F.array(
+        F.struct(F.to_date("date_time_opened").alias("trend_date"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.to_date(closed_at).alias("trend_date"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    ))).where(F.col("trend_date").isNotNull())
+    days = events.groupBy("city", "trend_date").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    until = Window.partitionBy("city").orderBy("trend_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("open_requests", F.sum(F.col("opened") - F.col("closed")).over(until))
+
+
+def closure_curve_by_type(requests_now: DataFrame) -> DataFrame:
+    """Per request type and day: the share of requests still open after so many days.
+
+    A product-limit estimate: requests that are still open count as at risk until they were last seen. Closed
+    requests without a closing time or with one before the opening are left out. Ages are counted per type and day
+    first, so the walk over a type has at most one row per day.
+    """
+    end = F.when(is_open(), F.col("last_seen_at")).otherwise(F.col("date_time_closed"))
+    rows = requests_now.where(non_blank("request_type") & F.col("date_time_opened").isNotNull()).select(
+        "request_type", is_open().alias("open"), elapsed_seconds(F.col("date_time_opened"), end).alias("seconds"))
+    ages = rows.where(F.col("seconds").isNotNull() & (F.col("open") | (F.col("seconds") >= 0))).groupBy(
+        "request_type", F.floor(F.col("seconds") / 86400.0).cast("int").alias("day")
+    ).agg(F.count(F.lit(1)).alias("ended"), F.count_if(~F.col("open")).alias("closed"))
+    by_day = Window.partitionBy("request_type").orderBy("day")
+    at_risk = ages.withColumn("at_risk", F.sum("ended").over(by_day.rowsBetween(0, Window.unboundedFollowing)))
+    kept = at_risk.where(F.col("closed") > 0).withColumn("kept", 1 - F.col("closed") / F.col("at_risk"))
+    # a product of factors as a fold over the days so far: sums of logarithms would fail at 0
+    factors = F.collect_list("kept").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    return kept.select("request_type", "day", "closed", "at_risk",
+                       F.aggregate(factors, F.lit(1.0), lambda so_far, factor: so_far * factor).alias("share_open"))
+
+
 def requests_opened_daily(requests_now: DataFrame) -> DataFrame:
     """Requests and violations opened per day, per city ('UNKNOWN' when blank) and 'ALL'."""
     rows = requests_now.where(F.col("date_time_opened").isNotNull()).select(

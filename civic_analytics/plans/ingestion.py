@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civic_analytics.functions.values import epoch_micros
+from civic_analytics.operators.sequence import carry_forward
 from civic_analytics.sources.pages import (
     classify_responses,
     distinct_pages,
@@ -61,3 +63,23 @@ def endpoint_status(endpoints: DataFrame, pages: DataFrame) -> DataFrame:
         F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
         "last_ok_at",
     )
+
+
+def fetch_recovery(pages: DataFrame) -> DataFrame:
+    """For each failed page, the next accepted fetch of the same page of its feed, if any.
+
+    Pages of a feed and page number are walked from the newest fetch back, carrying the last accepted one along; at
+    equal times accepted pages come first, and of these the least page id is carried on. A page number with very many
+    fetches is split over tasks. ``recovered_by`` and ``recovered_at`` are NULL while the page is still missing.
+    """
+    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
+    accepted = F.col("outcome") == "ok"
+    rows = checked.select(
+        "dataset", "page_id", "page_no", "outcome", F.col("fetched_at").alias("failed_at"),
+        (-epoch_micros("fetched_at")).alias("_back"), (~accepted).alias("_failed"), (-F.col("page_id")).alias("_id"),
+        F.when(accepted, F.struct(F.col("page_id").alias("by"), F.col("fetched_at").alias("at"))).alias("_good"),
+    )
+    found = carry_forward(rows, ["dataset", "page_no"], ["_back", "_failed", "_id"], "_good", "recovered")
+    return found.where(F.col("_failed")).select(
+        "dataset", "page_id", "page_no", "outcome", "failed_at",
+        F.col("recovered.by").alias("recovered_by"), F.col("recovered.at").alias("recovered_at"))

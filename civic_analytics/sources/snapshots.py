@@ -23,8 +23,8 @@ from civic_analytics.plans.silver import snapshot_file_name
 LANDED_SCHEMA = "dataset string, page_id long, source_file_name string, written boolean"
 
 
-def _filesystem(root: str):
-    """The writer's file system and folder; it knows the stores that Spark calls s3a as s3."""
+def arrow_filesystem(root: str):
+    """Arrow's file system and the folder in it; Arrow knows the stores that Spark calls s3a as s3."""
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1) if root.startswith("s3a://") else root)
@@ -34,7 +34,7 @@ def _writer(root: str):
     def write(batches):
         from pyarrow import fs as pafs
 
-        filesystem, base = _filesystem(root)
+        filesystem, base = arrow_filesystem(root)
         base = base.rstrip("/")
         for pdf in batches:
             written = []
