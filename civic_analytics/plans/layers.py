@@ -5,26 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from civic_analytics.plans.silver import silver_housing, silver_requests
-from civic_analytics.sources.pages import accepted_documents, read_feed
-
-
-def request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted request pages with their parsed documents."""
-    return accepted_documents(read_feed(spark, data_dir, "service_requests"))
-
-
-def parcel_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted parcel pages with their parsed documents."""
-    return accepted_documents(read_feed(spark, data_dir, "property_parcels"))
+from civic_analytics.sources.pages import once_per_page, page_documents, read_feed
 
 
 def requests_silver(spark: SparkSession, data_dir: str, loaded_at: Column | None = None,
                     keep_versions: bool = False) -> DataFrame:
     """Silver requests built straight from the request page table."""
-    return silver_requests(request_documents(spark, data_dir), loaded_at, keep_versions)
+    pages = read_feed(spark, data_dir, "service_requests")
+    return once_per_page(pages, lambda some: silver_requests(page_documents(some, scan=pages), loaded_at, keep_versions))
 
 
 def housing_silver(spark: SparkSession, data_dir: str, loaded_at: Column | None = None,
                    keep_versions: bool = False) -> DataFrame:
     """Silver parcels built straight from the parcel page table."""
-    return silver_housing(parcel_documents(spark, data_dir), loaded_at, keep_versions)
+    pages = read_feed(spark, data_dir, "property_parcels")
+    return once_per_page(pages, lambda some: silver_housing(page_documents(some, scan=pages), loaded_at, keep_versions))

@@ -20,10 +20,10 @@ from civic_analytics.plans import marts
 from civic_analytics.plans import quality as qa
 from civic_analytics.plans.silver import silver_housing, silver_requests
 from civic_analytics.sources.pages import (
-    accepted_documents,
     classify_responses,
     distinct_pages,
     exclude_keys,
+    page_documents,
     spread_for_parsing,
 )
 from civic_analytics.sources.snapshots import LANDED_SCHEMA, land_snapshots, load_raw_snapshots
@@ -133,7 +133,7 @@ def incremental_load(spark: SparkSession, batch_pages: DataFrame, root: str,
     if batch.select("page_id").isEmpty():
         return store
     loaded_at = loaded_at if loaded_at is not None else run_timestamp()
-    docs = reused(accepted_documents(batch))
+    docs = reused(page_documents(batch))
     req = silver_requests(docs.where(F.col("dataset") == "service_requests"), loaded_at, keep_versions=True)
     hou = silver_housing(docs.where(F.col("dataset") == "property_parcels"), loaded_at, keep_versions=True)
     store.append({

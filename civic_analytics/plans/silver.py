@@ -22,6 +22,7 @@ from civic_analytics.functions.values import (
     with_default,
 )
 from civic_analytics.operators.flatten import flatten_features
+from civic_analytics.sources.pages import origin
 
 # Attribute aliases of the service-request feed, in priority order.
 REQUEST_MODEL = [
@@ -126,7 +127,7 @@ def silver_from_documents(docs: DataFrame, model, loaded_at: Column | None = Non
         )
     if loaded_at is None:
         loaded_at = F.localtimestamp()
-    carried = [c for c in ("page_id", "fetched_at") if c in docs.columns]
+    carried = [c for c in ("page_id", "fetched_at") if c in docs.columns] + origin(docs)
     base = docs.select(*carried, "source_file_name", "document")
     flat = flatten_features(base)
     typed = project_model(flat, model)
@@ -135,7 +136,7 @@ def silver_from_documents(docs: DataFrame, model, loaded_at: Column | None = Non
     ]
     if keep_versions:
         cols += [F.col("page_id"), F.col("position").cast("int").alias("position"), F.col("fetched_at")]
-    return typed.select(*cols)
+    return typed.select(*cols, *origin(docs))
 
 
 def silver_requests(docs: DataFrame, loaded_at: Column | None = None, keep_versions: bool = False) -> DataFrame:

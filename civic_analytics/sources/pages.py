@@ -9,7 +9,7 @@ yields the accepted JSON documents.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,8 @@ PAGE_COLUMNS = ["page_id", "url", "page_no", "fetched_at", "status_code", "body"
 
 # File and row that hold a page, where it comes from a stored table.
 PLACE = "_place"
+# Page id and place of the page that a row was read from, while copies are still to be dropped.
+ORIGIN = "_origin"
 
 # Outcomes of response validation, in the order their rules are tried.
 OUTCOMES = ["missing_url", "http_error", "invalid_json", "api_error", "ok"]
@@ -122,27 +124,53 @@ def exclude_keys(rows: DataFrame, done: DataFrame | None, key: str = "page_id",
     return rows.join(F.broadcast(small), key, "left_anti")
 
 
-def distinct_pages(pages: DataFrame, key: str = "page_id", limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
-    """One row per page id; copies of a fetch are identical rows.
+def _repeated_pages(pages: DataFrame) -> DataFrame:
+    """Ids that stand in more than one row of a stored table, and the place of the row to keep.
 
-    Pages read by ``read_feed`` know their place in the stored table. Which ids
-    repeat, and where the first copy of each lies, is found from keys and places alone.
-    That short list is broadcast to drop the other copies during the one scan
-    that reads the bodies, which are never shuffled. A list of more than ``limit`` ids is
-    broadcast in slices of about that size. Pages without a place are compared by id in a shuffle.
+    Found from ids and places alone, without reading a body.
     """
-    if PLACE not in pages.columns:
-        return pages.dropDuplicates([key])
-    repeated = reused(
-        pages.groupBy(F.col(key).alias("_repeated")).agg(F.min(PLACE).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
+    return reused(
+        pages.groupBy(F.col("page_id").alias("_repeated")).agg(F.min(PLACE).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
         .where("_copies > 1").select("_repeated", "_kept")
     )
-    slices = math.ceil(repeated.count() / limit)
-    for k in range(slices):
-        some = repeated.where(F.pmod(F.xxhash64("_repeated"), F.lit(slices)) == k)
-        surplus = (F.col(key) == F.col("_repeated")) & (F.col(PLACE) != F.col("_kept"))
-        pages = pages.join(F.broadcast(some), surplus, "left_anti")
-    return pages.drop(PLACE)
+
+
+def distinct_pages(pages: DataFrame, limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
+    """One row per page id; copies of a fetch are identical rows.
+
+    Pages read by ``read_feed`` know their place in the stored table. Up to ``limit`` repeated ids are broadcast to drop the
+    surplus copies during the one scan that reads the bodies, which are not shuffled. More ids than that, and pages
+    without a place, are compared in a shuffle; ``once_per_page`` spares large tables that.
+    """
+    if PLACE not in pages.columns:
+        return pages.dropDuplicates(["page_id"])
+    repeated = _repeated_pages(pages)
+    if repeated.count() <= limit:
+        repeated = F.broadcast(repeated)
+    surplus = (F.col("page_id") == F.col("_repeated")) & (F.col(PLACE) != F.col("_kept"))
+    return pages.join(repeated, surplus, "left_anti").drop(PLACE)
+
+
+def once_per_page(pages: DataFrame, read: Callable[[DataFrame], DataFrame], limit: int = REPEATED_BROADCAST_LIMIT) -> DataFrame:
+    """What ``read`` makes of pages, as if each page were recorded once.
+
+    Where more than ``limit`` page ids repeat, all copies are read, and the rows of surplus ones are dropped afterwards by the
+    place of their page. Only rows without bodies are shuffled then, and nothing that grows with the number of copies is
+    held in memory. For this, ``read`` must work page by page and keep the column ``ORIGIN`` if it is there.
+    """
+    if PLACE not in pages.columns:
+        return read(distinct_pages(pages))
+    repeated = _repeated_pages(pages)
+    surplus = (F.col(f"{ORIGIN}.page_id") == F.col("_repeated")) & (F.col(f"{ORIGIN}.{PLACE}") != F.col("_kept"))
+    marked = pages.withColumn(ORIGIN, F.struct("page_id", PLACE)).drop(PLACE)
+    if repeated.count() <= limit:
+        return read(marked.join(F.broadcast(repeated), surplus, "left_anti").drop(ORIGIN))
+    return read(marked).join(repeated.hint("merge"), surplus, "left_anti").drop(ORIGIN)
+
+
+def origin(rows: DataFrame) -> list[str]:
+    """The column that tells copies of a page apart, if ``rows`` have it."""
+    return [ORIGIN] if ORIGIN in rows.columns else []
 
 
 def classify_responses(pages: DataFrame) -> DataFrame:
@@ -186,8 +214,17 @@ def validate_responses(pages: DataFrame) -> DataFrame:
 
     ``pages`` must carry a ``dataset`` column (see ``with_dataset``).
     """
-    return classify_responses(spread_for_parsing(distinct_pages(pages), pages)).select(
-        "dataset", "page_id", "outcome", "excerpt"
+    def outcomes(some: DataFrame) -> DataFrame:
+        return classify_responses(spread_for_parsing(some, pages)).select("dataset", "page_id", "outcome", "excerpt", *origin(some))
+
+    return once_per_page(pages, outcomes)
+
+
+def page_documents(pages: DataFrame, *more: str, scan: DataFrame | None = None) -> DataFrame:
+    """Accepted pages with their parsed document, copies included; see ``accepted_documents``."""
+    checked = classify_responses(spread_for_parsing(pages, scan))
+    return checked.where(F.col("outcome") == "ok").select(
+        "dataset", "page_id", "page_no", "url", "fetched_at", "document", *more, *origin(pages)
     )
 
 
@@ -198,10 +235,7 @@ def accepted_documents(pages: DataFrame, *more: str) -> DataFrame:
     those named in ``more``. The body text is dropped right after parsing, unless it is
     named, so it is not carried on.
     """
-    checked = classify_responses(spread_for_parsing(distinct_pages(pages), pages))
-    return checked.where(F.col("outcome") == "ok").select(
-        "dataset", "page_id", "page_no", "url", "fetched_at", "document", *more
-    )
+    return page_documents(distinct_pages(pages), *more, scan=pages)
 
 
 def payload_record_count(document: Column | str) -> Column:

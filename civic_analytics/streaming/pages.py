@@ -27,6 +27,7 @@ from civic_analytics.sources.pages import (
     classify_responses,
     distinct_pages,
     exclude_keys,
+    page_documents,
     payload_record_count,
     place,
 )
@@ -84,7 +85,7 @@ def silver_requests_sink(store_path: str):
         if fresh.select("page_id").isEmpty():
             return
         checked = classify_responses(fresh)
-        rows = silver_requests(accepted_documents(fresh), run_timestamp())
+        rows = silver_requests(page_documents(fresh), run_timestamp())
         store.append({
             "silver_requests": rows,
             "quarantine": checked.where(F.col("outcome") != "ok").select(
@@ -119,7 +120,7 @@ def city_counts_sink(store_path: str):
         fresh = _new_pages(batch, table.read("pages"))
         if fresh.select("page_id").isEmpty():
             return
-        r = silver_requests(accepted_documents(fresh))
+        r = silver_requests(page_documents(fresh))
         counts = r.where(non_blank("city")).groupBy(normalize_key("city").alias("city")).agg(
             F.count(F.lit(1)).alias("total_311_requests"),
             F.count_if(matches_category("request_type")).alias("total_property_violations"),
@@ -144,7 +145,7 @@ def current_requests_sink(store_path: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = silver_requests(accepted_documents(distinct_pages(batch)), keep_versions=True)
+        versions = silver_requests(accepted_documents(batch), keep_versions=True)
         upsert_current_requests(spark, versions, store_path)
 
     return handle

@@ -32,3 +32,22 @@ def test_exclude_keys_paths(spark, pages, limit):
     expected = sorted(r.page_id for r in pages.select("page_id").collect() if r.page_id not in set(ids[::3]))
     assert got == expected
     assert exclude_keys(pages, None, limit=limit).count() == pages.count()
+
+
+def test_copies_are_dropped_after_parsing_when_many(spark, data_root):
+    """Too many repeated ids to broadcast: same silver rows and outcomes, and no shuffle of bodies."""
+    from civic_analytics.plans.silver import silver_requests
+    from civic_analytics.sources.pages import once_per_page, page_documents, read_feed
+
+    pages = read_feed(spark, f"{data_root}/odd", "service_requests")
+    assert pages.count() > pages.select("page_id").distinct().count()
+
+    def rows(some):
+        return silver_requests(page_documents(some, scan=pages)).drop("loaded_at")
+
+    few, many = once_per_page(pages, rows), once_per_page(pages, rows, limit=0)
+    assert few.columns == many.columns
+    assert sorted(map(repr, few.collect())) == sorted(map(repr, many.collect()))
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+    assert all("body" not in line for line in plan.splitlines() if "hashpartitioning" in line)
