@@ -17,23 +17,6 @@ def count_by(df: DataFrame, keys, name: str = "total") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def average_by(df: DataFrame, keys, value: str, name: str) -> DataFrame:
-    """``AVG`` per group; NULLs are skipped, NULL when the group has none."""
-    return df.groupBy(*keys).agg(F.avg(value).alias(name))
-
-
-def min_max_by(df: DataFrame, keys, value: str, prefix: str = "") -> DataFrame:
-    """``MIN`` and ``MAX`` of a value per group."""
-    return df.groupBy(*keys).agg(
-        F.min(value).alias(f"{prefix}minimum"), F.max(value).alias(f"{prefix}maximum")
-    )
-
-
-def count_matching_by(df: DataFrame, keys, predicate: Column, name: str) -> DataFrame:
-    """Rows per group where ``predicate`` is true; a NULL predicate counts 0."""
-    return df.groupBy(*keys).agg(F.count_if(predicate).alias(name))
-
-
 def row_count(df: DataFrame, name: str = "record_count") -> DataFrame:
     """Ungrouped ``COUNT(*)`` as a one-row DataFrame."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -108,9 +91,7 @@ def labelled_counts(tables: dict[str, DataFrame], label: str = "table_name",
                     measure: str = "record_count") -> DataFrame:
     """``label, measure`` rows, one ungrouped count per named table."""
     parts = [
-        t.agg(F.count(F.lit(1)).cast("long").alias(measure)).select(
-            F.lit(name).alias(label), measure
-        )
+        row_count(t, measure).select(F.lit(name).alias(label), measure)
         for name, t in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)

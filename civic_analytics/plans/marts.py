@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import matches_category, non_blank, normalize_key
-from civic_analytics.operators.relational import count_by, drop_null_keys, outer_merge, zero_fill
+from civic_analytics.operators.relational import count_by, drop_null_keys, outer_merge, sort_by, sort_by_keys, zero_fill
 
 # Names of the nine gold tables, in build order.
 GOLD_TABLES = [
@@ -146,15 +146,18 @@ def city_operations_summary(r: DataFrame, h: DataFrame) -> DataFrame:
 
 
 def build_gold(r: DataFrame, h: DataFrame) -> dict[str, DataFrame]:
-    """All nine marts from the two silver tables, by name."""
+    """All nine marts from the two silver tables, by name, in the order in which people read them.
+
+    Marts of one key start with the largest count; those per city and another key go by city, largest first.
+    """
     return {
-        "requests_by_type": requests_by_type(r),
-        "requests_by_status": requests_by_status(r),
-        "requests_by_city_type": requests_by_city_type(r),
-        "requests_by_city_status": requests_by_city_status(r),
-        "violations_by_subrequest_type": violations_by_subrequest_type(r),
-        "housing_by_city": housing_by_city(h),
-        "housing_by_land_use": housing_by_land_use(h),
-        "housing_by_city_land_use": housing_by_city_land_use(h),
-        "city_operations_summary": city_operations_summary(r, h),
+        "requests_by_type": sort_by(requests_by_type(r), "total_requests"),
+        "requests_by_status": sort_by(requests_by_status(r), "total_requests"),
+        "requests_by_city_type": sort_by_keys(requests_by_city_type(r), ["city"], "total_requests"),
+        "requests_by_city_status": sort_by_keys(requests_by_city_status(r), ["city"], "total_requests"),
+        "violations_by_subrequest_type": sort_by(violations_by_subrequest_type(r), "total_requests"),
+        "housing_by_city": sort_by(housing_by_city(h), "total_properties"),
+        "housing_by_land_use": sort_by(housing_by_land_use(h), "total_properties"),
+        "housing_by_city_land_use": sort_by_keys(housing_by_city_land_use(h), ["property_city"], "total_properties"),
+        "city_operations_summary": sort_by(city_operations_summary(r, h), "total_311_requests"),
     }

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import normalize_key
-from civic_analytics.functions.values import first_attribute
+from civic_analytics.functions.values import first_attribute, has_attributes
 from civic_analytics.operators.flatten import flatten_features
-from civic_analytics.operators.relational import null_failures
+from civic_analytics.operators.relational import null_failures, take_rows
 
 # The declared not-null tests: table -> columns.
 NOT_NULL_TESTS = {
@@ -75,7 +75,7 @@ def table_counts(docs: DataFrame) -> DataFrame:
     a feed without documents counts 0.
     """
     features = F.try_variant_get("document", "$['features']", "array<variant>")
-    typed = F.filter("features", lambda f: F.try_variant_get(f, "$['attributes']", "variant").isNotNull())
+    typed = F.filter("features", has_attributes)
     sizes = docs.select("dataset", F.inline(F.array(F.struct(features.alias("features"))))).select(
         "dataset", F.size("features").alias("records"), F.size(typed).alias("typed"))
     per_feed = sizes.groupBy("dataset").agg(
@@ -144,13 +144,13 @@ def preview_silver(requests: DataFrame, housing: DataFrame, n: int = 10) -> Data
         F.lit("silver_requests").alias("table_name"), F.col("request_id").alias("id"),
         F.col("request_type").alias("a"), F.col("subrequest_type").alias("b"),
         F.col("status").alias("c"), F.col("city").alias("d"),
-    ).limit(n)
+    )
     h = housing.select(
         F.lit("silver_housing").alias("table_name"), F.col("parcel_id").alias("id"),
         F.col("property_city").alias("a"), F.col("land_use_description").alias("b"),
         F.col("total_appraised_value").cast("string").alias("c"), F.lit(None).cast("string").alias("d"),
-    ).limit(n)
-    return r.unionByName(h)
+    )
+    return take_rows(r, n).unionByName(take_rows(h, n))
 
 
 def preview_gold(summary: DataFrame, by_type: DataFrame, by_city: DataFrame) -> DataFrame:
@@ -159,9 +159,9 @@ def preview_gold(summary: DataFrame, by_type: DataFrame, by_city: DataFrame) ->
         F.col("total_311_requests").desc(), F.col("total_properties").desc(), F.col("city").asc()
     ).limit(10).select(F.lit("summary").alias("part"), F.col("city").alias("name"),
                        F.col("total_311_requests").cast("long").alias("measure"))
-    types = by_type.limit(5).select(F.lit("types").alias("part"), F.col("request_type").alias("name"),
+    types = take_rows(by_type, 5).select(F.lit("types").alias("part"), F.col("request_type").alias("name"),
                                     F.col("total_requests").cast("long").alias("measure"))
-    housing = by_city.limit(5).select(F.lit("housing").alias("part"), F.col("property_city").alias("name"),
+    housing = take_rows(by_city, 5).select(F.lit("housing").alias("part"), F.col("property_city").alias("name"),
                                       F.col("total_properties").cast("long").alias("measure"))
     return top.unionByName(types).unionByName(housing)
 

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import normalize_key
 from civic_analytics.functions.values import (
+    attribute,
     first_attribute,
     flexible_timestamp,
+    has_attributes,
     try_decimal_double,
     with_default,
 )
@@ -101,9 +103,8 @@ def project_model(records: DataFrame, model, record: str = "record") -> DataFram
     placed behind a one-row generator, so the optimizer cannot copy the
     variant lookups into every branch of the number and timestamp parsing.
     """
-    attrs = F.try_variant_get(F.col(record), "$['attributes']", "variant")
     kept = [c for c in records.columns if c != record]
-    with_attrs = records.select(*kept, attrs.alias("_attrs")).where(F.col("_attrs").isNotNull())
+    with_attrs = records.where(has_attributes(record)).select(*kept, attribute(record, "attributes").alias("_attrs"))
     texts = F.struct(*[first_attribute("_attrs", *aliases).alias(f"_t_{name}") for name, aliases, _ in model])
     read = with_attrs.select(*kept, F.inline(F.array(texts)))
     return read.select(
