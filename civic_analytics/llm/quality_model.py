@@ -39,6 +39,9 @@ for _class, _bytes in enumerate([range(97, 123), range(65, 91), range(48, 58), b
 BYTE_CLASS[128:] = 7
 FEATURES = CLASSES + 5 + WORD_PLACES
 
+#: Features count as no farther from their mean than so many standard deviations, as in texts much longer than any learned from.
+FARTHEST = 5
+
 HIDDEN, GATES = 32, 16
 EPOCHS, BATCH, STEP = 25, 256, 6e-3
 
@@ -103,7 +106,7 @@ class Attention(NamedTuple):
 
     def forward(self, features: np.ndarray, edges: np.ndarray) -> dict[str, np.ndarray]:
         """Scores of documents whose passages lie between ``edges``, and all steps to them."""
-        x = (features - self.shift) * self.scale
+        x = np.clip((features - self.shift) * self.scale, -FARTHEST, FARTHEST)
         h = np.tanh(x @ self.encoder + self.encoder_bias)
         value, gate = np.tanh(h @ self.value), _sigmoid(h @ self.gate)
         raw = (value * gate) @ self.attention
