@@ -1,13 +1,14 @@
 """The main text of web pages, without what their site repeats around it.
 
-Each page is parsed into blocks of text. Every element outside the article gets
-a hash of its whole subtree, tags and words alike. Spark counts on how many
+Each page is parsed into blocks of text, with end tags implied where HTML lets authors leave them out. Every
+element gets a hash of its whole subtree, tags and words alike; inside the article only boxes do, since articles
+may share a short paragraph or heading. Spark counts on how many
 pages of a host each subtree recurs; a subtree that several pages share is part of
 the site's template and is deleted with everything in it. Pages with the same text
 count as one, so that copies of a page keep theirs. Elements that announce
 themselves as navigation, notices, adverts, forms or comments go as well, so that
 hosts with a single page lose theirs too. Where a page marks its article, only
-the article is main text; passages that several articles share stay.
+the article is main text, without the comments and repeated boxes in it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,11 +41,23 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
     "h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Start tags that close an open element of these names.
-CLOSES = {
-    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-    "th": {"td", "th"}, "option": {"option"},
+#: What may stand in a page's head. Any other start tag ends a head that was not closed.
+HEAD = frozenset("base html head link meta noscript script style template title".split())
+#: Elements that a paragraph inside them does not reach out of.
+SCOPES = frozenset("button caption html object table td template th".split())
+#: Start tags that end an open element: which ones, and the elements in which to look no further.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+    "option": ({"option"}, {"select", "datalist"}),
 }
+#: Start tags that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
+    "h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split()
+)
+#: Deeper elements count as part of the one around them, as in browsers.
+MOST_OPEN = 512
 #: Words in a class, id or role that announce something other than the article.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
@@ -51,83 +65,117 @@ ASIDE = re.compile(
     r"sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-#: Elements that hold the article; nothing in them counts as template.
+#: A class that makes an article of its own a reader's comment.
+COMMENT = re.compile(r"(?:^|\s)(?:comment|reply)(?:s|-\w+)?(?:\s|$)", re.IGNORECASE)
+#: Elements that hold the article, and those inside it that may recur as part of a template.
 MAIN = frozenset(("article", "main"))
+BOXES = frozenset("details div dl fieldset figure ol section table ul".split())
 #: Elements too wide to be part of a template, or to be judged by their class.
 WHOLE = frozenset(("html", "body", *MAIN))
 SPACE = re.compile(r"\s+")
 
 
+class Open(NamedTuple):
+    """An element that is not closed yet."""
+
+    tag: str
+    subtree: int  # its number, -1 if it can't belong to a template
+    hashed: int  # the subtree that its content counts to: its own or the nearest around it
+    dropped: bool
+    main: bool
+
+
+OUTSIDE = Open("", -1, -1, False, False)
+
+
 class PageParser(HTMLParser):
     """Collects the blocks of a page: their text and the subtrees around them.
 
-    ``blocks`` holds ``(text, subtrees, in_article)``, where ``subtrees`` are
-    positions in ``hashes``. Tags that are never closed end with their parent.
+    ``blocks`` holds ``(text, subtrees, in_article)``, where ``subtrees`` are positions in ``digests``. The digest of
+    a subtree takes in those of the subtrees inside it once they end. Tags that are never closed end with their parent.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, list[int], bool]] = []
-        self.hashes: list[int] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, subtree, dropped, in an article
+        self.open: list[Open] = []
         self.digests: list = []
         self.text: list[str] = []
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)  # as browsers do
 
+    def _imply_end(self, ended, scope) -> None:
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k].tag in ended:
+                self._close(k)
+                return
+            if self.open[k].tag in scope:
+                return
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end_block()
         elif tag == "br":
             self.text.append(" ")
-        if tag in VOID:
+        if tag not in HEAD and any(element.tag == "head" for element in self.open[:2]):
+            self._imply_end({"head"}, ())
+        if tag in ENDS_PARAGRAPH:
+            self._imply_end({"p"}, SCOPES)
+        if tag in ENDS:
+            self._imply_end(*ENDS[tag])
+        if tag in VOID or len(self.open) >= MOST_OPEN:
             return
-        closed = CLOSES.get(tag)
-        if closed and self.open and self.open[-1][0] in closed:
-            self._close(len(self.open) - 1)
-        _, _, dropped, main = self.open[-1] if self.open else ("", -1, False, False)
-        main = main or tag in MAIN
+        around = self.open[-1] if self.open else OUTSIDE
+        main, dropped = around.main or tag in MAIN, around.dropped
         if not dropped:
             # an article's own header holds its title
             dropped = tag in DROPPED and not (main and tag == "header")
-            if not dropped and attrs and tag not in WHOLE:
-                dropped = any(v and k in ("class", "id", "role") and ASIDE.search(v) for k, v in attrs)
+            if not dropped and attrs:
+                telling = ASIDE if tag not in WHOLE or tag == "article" and around.main else COMMENT if tag == "article" else None
+                dropped = telling is not None and any(v and k in ("class", "id", "role") and telling.search(v) for k, v in attrs)
         subtree = -1
-        if not (main or dropped or tag in WHOLE):
+        if not dropped and (tag in BOXES if main else tag not in WHOLE):
             subtree = len(self.digests)
             self.digests.append(blake2b(digest_size=8))
-        self.open.append((tag, subtree, dropped, main))
+        self.open.append(Open(tag, subtree, subtree if subtree >= 0 else around.hashed, dropped, main))
         self._mark(f"<{tag}>")
 
     def handle_endtag(self, tag):
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 if tag in BLOCKS:
                     self._end_block()
                 self._close(k)
                 return
 
     def handle_data(self, data):
-        if self.open and self.open[-1][2]:
-            return
-        self.text.append(data)
+        if not (self.open and self.open[-1].dropped):
+            self.text.append(data)
 
     def _mark(self, data: str) -> None:
-        for _, subtree, _, _ in self.open:
-            if subtree >= 0:
-                self.digests[subtree].update(data.encode("utf-8", "surrogatepass"))
+        if self.open and self.open[-1].hashed >= 0:
+            self.digests[self.open[-1].hashed].update(data.encode("utf-8", "surrogatepass"))
 
     def _close(self, depth: int) -> None:
-        del self.open[depth:]
-        self._mark("</>")
+        while len(self.open) > depth:
+            ended = self.open.pop()
+            if ended.subtree >= 0 and self.open and self.open[-1].hashed >= 0:
+                self.digests[self.open[-1].hashed].update(self.digests[ended.subtree].digest())
+            self._mark("</>")
 
     def _end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         self.text.clear()
         if text:
             self._mark(text)
-            self.blocks.append((text, [s for _, s, _, _ in self.open if s >= 0], bool(self.open) and self.open[-1][3]))
+            self.blocks.append((text, [e.subtree for e in self.open if e.subtree >= 0], bool(self.open) and self.open[-1].main))
+
+    def finish(self) -> None:
+        """End the page and all that is still open."""
+        self.close()
+        self._end_block()
+        self._close(0)
 
 
 def parse_page(html: str | None) -> tuple[list[str], list[list[int]], list[int]]:
@@ -137,8 +185,7 @@ def parse_page(html: str | None) -> tuple[list[str], list[list[int]], list[int]]
     """
     parser = PageParser()
     parser.feed(html or "")
-    parser.close()
-    parser._end_block()
+    parser.finish()
     hashes = [int.from_bytes(d.digest(), "little", signed=True) for d in parser.digests]
     around = [[hashes[s] for s in subtrees] for _, subtrees, _ in parser.blocks]
     marked = any(main for _, _, main in parser.blocks)
