@@ -87,10 +87,11 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     no words and is rejected. Repeated rows get equal verdicts.
     """
     own = ["cleaned", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in own]
-    body = F.coalesce(F.col(text), F.lit(""))
+    names = [c for c in docs.columns if c not in own]
+    rest = [f"kept_{i}" for i in range(len(names))]  # until the end, so that no column of the table clashes with those used here
+    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     split = docs.select(
-        *rest,
+        *(F.col(f"`{c}`").alias(plain) for c, plain in zip(names, rest)),
         F.regexp_count(body, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         F.array_remove(F.split(body, SPACE), "").alias("_words"),
         F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)).alias("_lines"),
@@ -129,7 +130,7 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     cleaned = F.when(F.size("_good") == F.col("_n_lines"), F.col("_body")).otherwise(F.array_join("_good", "\n"))
     lost = F.col("_line_chars") - F.char_length(F.array_join("_good", ""))
     judged = counted.select(
-        *rest, cleaned.alias("cleaned"),
+        *(F.col(plain).alias(c) for c, plain in zip(names, rest)), cleaned.alias("cleaned"),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (lost <= MAX_LOST * F.col("_line_chars"))).alias("kept"),

@@ -6,6 +6,7 @@ All texts, vectors and labels here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import binascii
 import math
 import os
 import random
@@ -16,7 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civic_analytics.llm import byte_pairs, lexical_search, queries, quality_model, vector_codes
+from civic_analytics.llm import byte_pairs, lexical_search, line_quality, queries, quality_model, text_scoring, vector_codes
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -192,3 +193,19 @@ def test_byte_pairs_of_long_runs_and_pieces(spark, monkeypatch):
         monkeypatch.setattr(byte_pairs, name, value)
     assert byte_pairs.BytePairs(path).encode(texts) == expected
     assert pairs.decode(pairs.encode(["=" * 1_000_000])[0]) == b"=" * 1_000_000
+
+
+def test_line_quality_beside_any_column(spark):
+    docs = spark.createDataFrame([(1, "One line of plain running text, long enough to stay here.", "x", 5)], "doc_id long, text string, _words string, `a.b` int")
+    judged = line_quality.judge_lines(docs.withColumn("kept_0", F.lit("y")).withColumn("_hashes", F.lit(2)))
+    row = judged.first()
+    assert row.kept and (row._words, row["a.b"], row.kept_0, row._hashes) == ("x", 5, "y", 2)
+
+
+def test_base_score_without_training_texts(spark):
+    """With no training text every word has probability 1 under the smoothed counts."""
+    held_out = [n for n in range(200) if binascii.crc32(str(n).encode()) % 10 == 0][:3]
+    docs = spark.createDataFrame([(n, "some words") for n in held_out], "doc_id long, text string")
+    rows = text_scoring.score_texts(docs).collect()
+    assert [(r.held_out, r.n_tokens, r.n_known, r.train_tokens) for r in rows] == [(True, 3, 0, 0)] * 3
+    assert all(r.base_score == pytest.approx(0) for r in rows)
