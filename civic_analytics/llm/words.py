@@ -95,5 +95,8 @@ def hashed_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = IN_
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder that all executors share and return the written table."""
-    return publish(df, fresh_dir(df.sparkSession, name))
+    """Write ``df`` to a new folder that all executors share and return the written table.
+
+    Tables between steps are as large as the corpus, so they are compressed more tightly than usual.
+    """
+    return publish(df, fresh_dir(df.sparkSession, name), compression="zstd")
