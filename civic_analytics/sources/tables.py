@@ -17,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
+def publish(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and return what is stored there."""
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
