@@ -2,7 +2,7 @@
 
 Jobs that publish tables, land snapshot files or keep restart state write
 under the folder the cluster names in ``spark.checkpoint.dir``. A session
-without that setting (a laptop, a test) gets a fresh folder of its own.
+without that setting gets a fresh folder of its own if it runs on one machine, and an error on a cluster.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="civic-run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
