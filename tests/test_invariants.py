@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from civic_analytics.sources.tables import read_table
 from civic_analytics.plans import current as cur
 from civic_analytics.plans import marts
 from civic_analytics.plans.refresh import daily_refresh
@@ -68,5 +69,5 @@ def test_refresh_rerun_is_stable(spark, data_root):
     files_again = sorted(os.path.relpath(os.path.join(d, f), landing) for d, _, fs in os.walk(landing) for f in fs)
     assert first == second and len(first) == 14
     assert files == files_again
-    tests = spark.read.parquet(f"{warehouse}/not_null_tests").collect()
+    tests = read_table(spark, f"{warehouse}/not_null_tests").collect()
     assert len(tests) == 10
