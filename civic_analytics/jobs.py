@@ -20,9 +20,11 @@ from civic_analytics.plans import current as cur
 from civic_analytics.plans import dashboard as dash
 from civic_analytics.plans import ingestion as ing
 from civic_analytics.plans import marts
+from civic_analytics.plans import places
 from civic_analytics.plans import property as prop
 from civic_analytics.plans import quality as qa
-from civic_analytics.plans.layers import housing_silver, requests_silver
+from civic_analytics.plans.layers import from_documents, housing_silver, requests_silver
+from civic_analytics.plans.silver import HOUSING_MODEL, REQUEST_MODEL
 from civic_analytics.sources.fetch import fetch_feeds as fetch
 from civic_analytics.sources.fetch import http_transport, newest_responses, recorded_transport
 from civic_analytics.sources.pages import accepted_documents, all_feeds, read_pages
@@ -278,6 +280,15 @@ def city_name_variants(spark, data_dir):
     return qa.city_name_variants(qa.feed_records(docs))
 
 
+def unreadable_values(spark, data_dir):
+    """Feed values that are no number or timestamp where one is due, and how many another attribute could replace."""
+    requests = from_documents(
+        spark, data_dir, "service_requests", lambda docs: qa.unreadable_values(docs, REQUEST_MODEL, "silver_requests"))
+    parcels = from_documents(
+        spark, data_dir, "property_parcels", lambda docs: qa.unreadable_values(docs, HOUSING_MODEL, "silver_housing"))
+    return qa.count_unreadable(requests.unionByName(parcels))
+
+
 def preview_silver(spark, data_dir):
     """Up to ten rows of each silver table with their main columns."""
     r, h = _silver(spark, data_dir)
@@ -402,6 +413,14 @@ def assessment_ratio_study(spark, data_dir):
         reused(_parcels_now(spark, data_dir).select("land_use_description", "total_appraised_value", "sale_price")))
 
 
+def public_safety_by_city(spark, data_dir):
+    """Facilities, parcels and distances to the nearest facility per city, stored as a gold table."""
+    parcels = places.latest(from_documents(spark, data_dir, "property_parcels", places.parcel_points), "parcel_id")
+    facilities = places.latest(from_documents(spark, data_dir, "public_safety_facilities", places.facility_points), "facility_id")
+    found = places.public_safety_by_city(reused(parcels.select("property_city", "point")), reused(facilities.select("city", "point")))
+    return _stored(spark, found, "public_safety_by_city")
+
+
 def owner_portfolios(spark, data_dir):
     """The twenty owners with the most current parcels and their total value."""
     return cur.owner_portfolios(_parcels_now(spark, data_dir))

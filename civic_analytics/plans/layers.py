@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from civic_analytics.plans.silver import silver_housing, silver_requests
@@ -20,3 +22,9 @@ def housing_silver(spark: SparkSession, data_dir: str, loaded_at: Column | None
     """Silver parcels built straight from the parcel page table."""
     pages = read_feed(spark, data_dir, "property_parcels")
     return once_per_page(pages, lambda some: silver_housing(page_documents(some, scan=pages), loaded_at, keep_versions))
+
+
+def from_documents(spark: SparkSession, data_dir: str, dataset: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``read`` makes of the accepted documents of a feed, each page once; see ``once_per_page``."""
+    pages = read_feed(spark, data_dir, dataset)
+    return once_per_page(pages, lambda some: read(page_documents(some, scan=pages)))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_analytics.functions.text import normalize_key
-from civic_analytics.functions.values import first_attribute, has_attributes
+from civic_analytics.functions.values import (
+    attribute, attribute_text, first_attribute, flexible_timestamp, has_attributes, try_decimal_double,
+)
 from civic_analytics.operators.flatten import flatten_features
 from civic_analytics.operators.relational import null_failures, take_rows
+from civic_analytics.sources.pages import origin
 
 # The declared not-null tests: table -> columns.
 NOT_NULL_TESTS = {
@@ -23,6 +26,9 @@ NOT_NULL_TESTS = {
 # Status values a request may carry.
 ACCEPTED_STATUSES = ["New", "In Progress", "Closed", "Referred", "On Hold"]
 
+# Kinds of silver columns that text may fail to fit.
+UNREADABLE_KINDS = ("double", "timestamp")
+
 # Raw city attribute of each feed: the chosen spelling before normalising.
 CITY_ATTRIBUTES = {
     "service_requests": ["City"],
@@ -169,3 +175,34 @@ def preview_gold(summary: DataFrame, by_type: DataFrame, by_city: DataFrame) ->
 def feed_records(docs: DataFrame) -> DataFrame:
     """Flattened records of accepted documents: ``dataset, page_id, fetched_at, position, record``."""
     return flatten_features(docs.select("dataset", "page_id", "fetched_at", "document"))
+
+
+def unreadable_values(documents: DataFrame, model, table_name: str) -> DataFrame:
+    """Feed values that typing turns into NULL, per column of a silver table, with how many features hold each.
+
+    A column takes its first non-NULL alias. Where that text is no number or timestamp, ``raw_value`` tells it as
+    stored, and ``recoverable`` counts the features in which a later alias held a good value.
+    """
+    carried = origin(documents)
+    flat = flatten_features(documents.select("document", *carried)).where(has_attributes("record"))
+    attrs = flat.select(attribute("record", "attributes").alias("_attrs"), *carried)
+    typed = [(name, aliases, kind) for name, aliases, kind in model if kind in UNREADABLE_KINDS]
+    held = attrs.select(*carried, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("kind"),
+                 F.array_compact(F.array(*[attribute_text("_attrs", a) for a in aliases])).alias("texts"))
+        for name, aliases, kind in typed
+    ]))).where(F.size("texts") > 0)
+
+    def readable(text: Column) -> Column:
+        return F.when(F.col("kind") == "double", try_decimal_double(text).isNotNull()).otherwise(flexible_timestamp(text).isNotNull())
+
+    lost = held.withColumn("raw_value", F.col("texts")[0]).where(~readable(F.col("raw_value")))
+    return lost.select(
+        F.lit(table_name).alias("table_name"), "column_name", "raw_value",
+        F.exists("texts", readable).cast("long").alias("recoverable"), *carried)
+
+
+def count_unreadable(values: DataFrame) -> DataFrame:
+    """``records`` and ``recoverable`` per table, column and raw value."""
+    return values.groupBy("table_name", "column_name", "raw_value").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("recoverable").alias("recoverable"))
