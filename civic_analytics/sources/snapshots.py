@@ -2,7 +2,7 @@
 
 Landing writes one file per accepted page, named
 ``<dataset>/<dataset>_<yyyyMMdd_HHmmss>_<page_id>.json`` after its fetch
-time. Executors write their own rows (``mapInPandas``), each file first under
+time. Executors write their own rows, a few at a time, each file first under
 a temporary name and then moved into place, and a file that already exists
 is never touched: a rerun or a retried task after a lost executor writes no
 second copy and changes nothing. Loading reads every file of a dataset as
@@ -13,8 +13,8 @@ and keeps the text as written, so key order survives.
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from civic_analytics.plans.silver import snapshot_file_name
 LANDED_SCHEMA = "dataset string, page_id long, source_file_name string, written boolean"
 
 
+@lru_cache(maxsize=8)
 def arrow_filesystem(root: str):
     """Arrow's file system and the folder in it; Arrow knows the stores that Spark calls s3a as s3."""
     from pyarrow import fs
@@ -31,29 +32,20 @@ def arrow_filesystem(root: str):
 
 
 def _writer(root: str):
-    def write(batches):
+    def write(name: str, body: str) -> bool:
         from pyarrow import fs as pafs
 
         filesystem, base = arrow_filesystem(root)
-        base = base.rstrip("/")
-        for pdf in batches:
-            written = []
-            for name, body in zip(pdf["source_file_name"], pdf["body"]):
-                target = f"{base}/{name}"
-                if filesystem.get_file_info(target).type != pafs.FileType.NotFound:
-                    written.append(False)
-                    continue
-                folder = target.rsplit("/", 1)[0]
-                filesystem.create_dir(folder, recursive=True)
-                temp = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(temp) as out:
-                    out.write(body.encode("utf-8"))
-                filesystem.move(temp, target)
-                written.append(True)
-            yield pd.DataFrame({
-                "dataset": pdf["dataset"], "page_id": pdf["page_id"],
-                "source_file_name": pdf["source_file_name"], "written": written,
-            })
+        target = f"{base.rstrip('/')}/{name}"
+        if filesystem.get_file_info(target).type != pafs.FileType.NotFound:
+            return False
+        folder = target.rsplit("/", 1)[0]
+        filesystem.create_dir(folder, recursive=True)
+        temp = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        with filesystem.open_output_stream(temp) as out:
+            out.write(body.encode("utf-8"))
+        filesystem.move(temp, target)
+        return True
 
     return write
 
@@ -71,7 +63,10 @@ def land_snapshots(accepted: DataFrame, root: str) -> DataFrame:
         "dataset", "page_id", snapshot_file_name("dataset", "fetched_at", "page_id").alias("source_file_name"),
         "body",
     )
-    return named.mapInPandas(_writer(root), LANDED_SCHEMA)
+    # Plain Python functions get a hundred rows at a time; Arrow batches would hold thousands of bodies.
+    write = F.udf(_writer(root), "boolean", useArrow=False).asNondeterministic()
+    landed = named.select("dataset", "page_id", "source_file_name", write("source_file_name", "body").alias("written"))
+    return landed.where(F.col("written").isNotNull())  # so that files are written whatever columns are read
 
 
 def load_raw_snapshots(spark: SparkSession, root: str, dataset: str,

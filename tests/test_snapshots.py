@@ -38,6 +38,18 @@ def test_land_then_load_round_trip(spark, data_root):
     assert len({r.loaded_at for r in raw}) == 1
 
 
+def test_landing_holds_few_bodies_at_once_and_always_writes(spark, capfd):
+    root = tempfile.mkdtemp(prefix="landing-")
+    pages = spark.range(300).repartition(1).selectExpr(
+        "'property_parcels' AS dataset", "id AS page_id", "TIMESTAMP '2024-01-02 03:04:05' AS fetched_at", "'[1]' AS body")
+    landed = land_snapshots(pages, root)
+    landed.explain()
+    plan = capfd.readouterr().out
+    assert "BatchEvalPython" in plan and "InPandas" not in plan and "Arrow" not in plan
+    assert landed.count() == 300
+    assert len(os.listdir(os.path.join(root, "property_parcels"))) >= 300
+
+
 def test_bad_file_stops_the_load(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     os.makedirs(os.path.join(root, "service_requests"))
